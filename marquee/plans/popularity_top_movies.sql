@@ -1,0 +1,24 @@
+-- The n = 1000 movies with the most timed events in [2008-03-02T11:00, 2017-03-02T11:30) UTC,
+-- read straight from the event topic (DuckDB dialect).
+WITH parsed AS (
+    SELECT CASE WHEN json_valid(value) THEN value::JSON END AS j
+    FROM event_msgs
+), events AS (
+    SELECT j->>'$.idMovie' AS movie_id,
+           j->>'$.timeValoration' AS rated_at
+    FROM parsed
+    WHERE json_type(j) = 'OBJECT' AND json_type(j->'$.idMovie') = 'VARCHAR'
+      AND json_type(j->'$.timeValoration') = 'VARCHAR'
+), timed AS (
+    SELECT movie_id,
+           make_timestamp(CAST(floor(CAST(rated_at AS DECIMAL(30, 6)) / 60) * 60 * 1000000 AS BIGINT)) AS minute
+    FROM events
+    WHERE regexp_full_match(rated_at, '[0-9]+(\.[0-9]+)?')
+      AND CAST(rated_at AS DECIMAL(30, 6)) < 100000000000
+)
+SELECT movie_id, count(*) AS views
+FROM timed
+WHERE minute >= TIMESTAMP '2008-03-02 11:00:00' AND minute < TIMESTAMP '2017-03-02 11:30:00'
+GROUP BY movie_id
+ORDER BY views DESC, movie_id
+LIMIT 1000
