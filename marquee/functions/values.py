@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 # A plain integer: optional sign, decimal digits, nothing else.
 PLAIN_INT_PATTERN = r"^[+-]?[0-9]+$"
-# A decimal number with an optional fraction and exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A decimal number with an optional sign and fraction, allowing white space
+# around it.  At most 300 integer digits, so every match is a finite double.
+DECIMAL_PATTERN = r"^\s*[+-]?([0-9]{1,300}(\.[0-9]*)?|\.[0-9]+)\s*$"
 
 
 def _col(c):
@@ -32,12 +33,11 @@ def plain_int(c) -> Column:
 def finite_number(c) -> Column:
     """The double a text value spells once trimmed of surrounding white space.
 
-    Null unless the trimmed text is a decimal number and the value is finite,
-    so 'NaN', 'Infinity', '4,5' and words give null.
+    Null unless the trimmed text is a plain decimal number, so 'NaN',
+    'Infinity', '4,5', exponents and words give null.
     """
-    t = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-    v = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-    return F.when(v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
+    c = _col(c)
+    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
 
 
 def split_plain(c, sep: str) -> Column:

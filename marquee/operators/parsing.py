@@ -35,7 +35,7 @@ def split_rating_lines(messages: DataFrame) -> DataFrame:
     return (
         messages
         .withColumn("_parts", parts)
-        .withColumn("_n", F.size("_parts"))
+        .withColumn("_n", F.coalesce(F.size("_parts"), F.lit(0)))
         .withColumn("user_id", field(F.col("_parts"), 0))
         .withColumn("movie_id", field(F.col("_parts"), 1))
         .withColumn("rating_text", field(F.col("_parts"), 2))

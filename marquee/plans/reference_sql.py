@@ -1,22 +1,72 @@
 """DuckDB statements that state what some queries return, used as test oracles.
 
-Each statement sits in a .sql file beside the query plans, named for what
-it computes, and runs over the input tables registered as views under
-their own names.
+Each statement sits in `sql/`, in a file named for what it computes, and
+runs over the input tables registered as views under their own names.
+Statements exist only where SQL can state the result exactly; sketch
+estimates are stated as the exact counts they must equal on small data.
 """
 
 from pathlib import Path
 
-_HERE = Path(__file__).resolve().parent
+_SQL_DIR = Path(__file__).resolve().parent / "sql"
 
-# Query name -> file holding its DuckDB statement.
+# Query name -> file of its DuckDB statement.
 SQL_FILES = {
-    "top_movies": "popularity_top_movies.sql",
+    "top_movies": "top_movies.sql",
+    "top_users": "top_users.sql",
+    "views_by_movie": "views_by_movie.sql",
+    "minute_rollup": "minute_rollup.sql",
+    "rollup_merge": "hourly_movie_rollup.sql",
+    "filter_intervals": "events_in_intervals.sql",
+    "decode_events": "decoded_events.sql",
+    "titles_per_movie": "titles_per_movie.sql",
+    "unique_users": "daily_distinct_users.sql",
+    "unique_movies": "daily_distinct_movies.sql",
+    "views_timeseries": "hourly_views.sql",
+    "movie_interval_stats": "movie_interval_stats.sql",
+    "event_time": "bulk_rating_times.sql",
+    "top_movies_from_ratings": "top_movies_from_ratings.sql",
+    "parse_rating_lines": "accepted_rating_lines.sql",
+    "enrich_titles": "rating_lines_with_titles.sql",
+    "reject_bad_ratings": "rejected_ratings.sql",
+    "reject_bad_movies": "rejected_movies.sql",
+    "daily_movie_stats": "daily_movie_stats.sql",
+    "title_index": "first_titles.sql",
+    "type_ratings": "typed_ratings.sql",
+    "cap_users": "capped_typed_ratings.sql",
+    "train_test_split": "hash_split.sql",
+    "training_set": "histories_plus_training_part.sql",
+    "monthly_training_input": "monthly_training_rows.sql",
+    "explode_history": "history_entries.sql",
+    "day_key": "day_keys.sql",
+    "month_key": "month_keys.sql",
+    "add_new_movies": "catalog_with_new_movies.sql",
+    "insert_records": "catalog_with_appended_records.sql",
+    "replace_by_key": "catalog_with_replaced_records.sql",
+    "merge_movie_stats": "catalog_with_stream_stats.sql",
+    "lookup_movie": "movie_lookups.sql",
+    "lookup_user": "user_lookups.sql",
+    "candidate_movies": "recommendable_movies.sql",
+    "genre_label": "genre_labels.sql",
+    "history_tokens": "history_tokens.sql",
+    "daily_user_history": "daily_user_pairs.sql",
+    "scan_catalog": "catalog_scan.sql",
+    "scan_profiles": "profile_scan.sql",
+    "publish_events": "published_values.sql",
+    "stream_lines": "streamed_lines.sql",
+    "stream_land_ratings": "landed_stream_ratings.sql",
+    "stream_ingest": "landed_stream_ratings_with_titles.sql",
+    "stream_land_movies": "landed_stream_movies.sql",
+    "stream_rollup": "minute_rollup.sql",
+    "land_by_day": "landed_bulk_ratings.sql",
+    "archive_month": "archived_bulk_ratings.sql",
+    "scan_day": "latest_day_ratings.sql",
+    "scan_month": "latest_month_ratings.sql",
 }
 
 
 def sql_for(name: str) -> str:
-    return (_HERE / SQL_FILES[name]).read_text()
+    return (_SQL_DIR / SQL_FILES[name]).read_text()
 
 
 def all_sql() -> dict:
