@@ -19,6 +19,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.json.enablePartialResults": "true",
+    # The minute rollup has close to one group per event, each with sketch
+    # buffers; keep them in the hash aggregate instead of falling back to a
+    # sort after 128 groups per task.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
 }
 
 
