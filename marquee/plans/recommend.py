@@ -1,6 +1,7 @@
 """Recommender queries: typing, splitting, training input, ALS fit and scoring."""
 
 import logging
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,11 +136,34 @@ def recommendations(spark: SparkSession, profiles: DataFrame, catalog: DataFrame
             .select("user_id", "rank", "movie_id", F.col("score").cast("float").alias("score")))
 
 
-def recommend_query(spark: SparkSession, base_dir: str, month: str = None, k: int = M.TOP_K) -> DataFrame:
-    """Every profile's k best catalog movies from one ALS fit on the month's training rows."""
+def refresh_recommendations(spark: SparkSession, base_dir: str, out_dir: str, month: str = None,
+                            k: int = M.TOP_K) -> DataFrame:
+    """The recommender job: one fit, a recommendations table, and refreshed profiles.
+
+    Writes `out_dir`/recommendations/month=M (user_id, rank, movie_id, score)
+    and `out_dir`/profiles, where every profile keeps its history and gets its
+    new list as full catalog records, best first, or an empty list when the
+    model gave it no scores.  A month with no landed ratings recommends
+    nothing.  Returns the recommendations table, read back.
+    """
+    month = month or latest_month(spark, base_dir)
+    if month_ratings(typed_ratings(spark, base_dir), month, cap=2 ** 31 - 1).isEmpty():
+        log.warning("no ratings archived for %s; nothing recommended", month)
+        return spark.createDataFrame([], "user_id string, rank int, movie_id string, score float")
     profiles = read_table(spark, base_dir, "profile_state")
     catalog = read_table(spark, base_dir, "catalog_state")
-    return recommendations(spark, profiles, catalog, monthly_training(spark, base_dir, month), k)
+    recs = recommendations(spark, profiles, catalog, monthly_training(spark, base_dir, month), k, work_dir=out_dir)
+    table = posixpath.join(out_dir, "recommendations", f"month={month}")
+    recs.write.mode("overwrite").parquet(table)
+    stored = spark.read.parquet(table)
+    lists = U.hydrate_recommendations(stored.select("user_id", "rank", "movie_id"), catalog)
+    U.attach_recommendations(profiles, lists).write.mode("overwrite").parquet(posixpath.join(out_dir, "profiles"))
+    return stored
+
+
+def recommend_query(spark: SparkSession, base_dir: str, month: str = None, k: int = M.TOP_K) -> DataFrame:
+    """Every profile's k best catalog movies from one ALS fit on the month's training rows."""
+    return refresh_recommendations(spark, base_dir, new_work_dir(spark, "recommend"), month, k)
 
 
 def recommend_single_user_query(spark: SparkSession, base_dir: str, user_id: str = None, month: str = None,
