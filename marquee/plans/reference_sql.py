@@ -62,6 +62,9 @@ SQL_FILES = {
     "archive_month": "archived_bulk_ratings.sql",
     "scan_day": "latest_day_ratings.sql",
     "scan_month": "latest_month_ratings.sql",
+    "merge_user_history": "profiles_with_stream_pairs.sql",
+    "daily_update": "catalog_after_latest_day.sql",
+    "replay_days": "catalog_after_all_days.sql",
 }
 
 
