@@ -120,14 +120,13 @@ def hourly_by_movie(rollup: DataFrame) -> DataFrame:
 def distinct_per_day(rollup: DataFrame, dimension: str, sketch: str, name: str) -> DataFrame:
     """Per UTC day with a non-null value: the sketch estimate and the exact distinct count.
 
-    Both come from the rollup: the estimate merges the stored sketches, and
-    because the counted value is a rollup dimension the exact count is a
-    distinct count over rollup rows.
+    Both come from one aggregation of the rollup: the estimate merges the
+    stored sketches, and because the counted value is a rollup dimension the
+    exact count is a distinct count over rollup rows.
     """
     rows = rollup.where(F.col(dimension).isNotNull()).withColumn("day", utc_date("minute"))
-    approx = rows.groupBy("day").agg(estimate(F.hll_union_agg(sketch)).alias(name))
-    exact = rows.groupBy("day").agg(F.count_distinct(dimension).alias("exact_" + name))
-    return approx.join(exact, "day")
+    return rows.groupBy("day").agg(estimate(F.hll_union_agg(sketch)).alias(name),
+                                   F.count_distinct(dimension).alias("exact_" + name))
 
 
 def views_timeseries(rollup: DataFrame) -> DataFrame:
@@ -146,15 +145,15 @@ def movie_interval_stats(rollup: DataFrame, intervals=DEFAULT_INTERVALS) -> Data
     user ids of the rollup rows.
     """
     rows = within_intervals(rollup, intervals).where(F.col("movie_id").isNotNull())
-    merged = merge_rollup(rows, "movie_id").select(
-        "movie_id", "views", "rating_min", "rating_max",
-        (F.col("rating_sum") / F.when(F.col("rating_count") > 0, F.col("rating_count"))).alias("rating_avg"),
-        estimate("users_hll").alias("users"),
+    merged = rows.groupBy("movie_id").agg(
+        F.sum("views").alias("views"),
+        F.min("rating_min").alias("rating_min"),
+        F.max("rating_max").alias("rating_max"),
+        (F.sum("rating_sum") / F.when(F.sum("rating_count") > 0, F.sum("rating_count"))).alias("rating_avg"),
+        estimate(F.hll_union_agg("users_hll")).alias("users"),
+        F.count_distinct("user_id").alias("exact_users"),
     )
-    exact = rows.where(F.col("user_id").isNotNull()).groupBy("movie_id").agg(
-        F.count_distinct("user_id").alias("exact_users"))
-    return (merged.join(exact, "movie_id", "left")
-            .withColumn("exact_users", F.coalesce(F.col("exact_users"), F.lit(0).cast("bigint"))))
+    return merged
 
 
 def titles_per_movie(rollup: DataFrame) -> DataFrame:
