@@ -9,19 +9,12 @@ def table_path(base_dir: str, name: str) -> str:
     return posixpath.join(base_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int = None) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has cores.
-
-    A table stored as one large row group (or one unsplittable file) is
-    read by a single task; the parsing that follows is CPU-bound, so it is
-    spread round-robin first.  Inputs already split at least that finely
-    (every large table) are returned unchanged, with no extra shuffle.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One input table by name: film_csv, movie_lines, rating_csv, rating_lines,
-    event_msgs, catalog_state or profile_state."""
-    return spread(spark.read.parquet(table_path(base_dir, name)))
+    event_msgs, catalog_state or profile_state.
+
+    Splits come from the file source (row groups and
+    spark.sql.files.maxPartitionBytes); filters and column selections
+    reach the Parquet scan.
+    """
+    return spark.read.parquet(table_path(base_dir, name))
