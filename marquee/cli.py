@@ -67,8 +67,7 @@ def main(argv=None):
         backfill.replay_tables(spark, args.input, first, last, posixpath.join(out, "state"),
                                posixpath.join(out, "archive"))
     elif args.mode == "recommend":
-        recs = rec.recommend_query(spark, args.input, month=args.month)
-        recs.write.mode("overwrite").parquet(posixpath.join(out, "recommendations"))
+        rec.refresh_recommendations(spark, args.input, out, month=args.month)
     elif args.mode == "stream":
         from marquee.plans.streams import topic_stream
         from marquee.streaming import jobs

@@ -12,6 +12,7 @@ from marquee.operators import profiles as U
 from marquee.operators import recommend as M
 from marquee.operators.parsing import cap_users, type_ratings
 from marquee.session import ensure_checkpoint_dir, new_work_dir
+from marquee.sources.files import write_partitions
 from marquee.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -141,9 +142,10 @@ def refresh_recommendations(spark: SparkSession, base_dir: str, out_dir: str, mo
     """The recommender job: one fit, a recommendations table, and refreshed profiles.
 
     Writes `out_dir`/recommendations/month=M (user_id, rank, movie_id, score)
-    and `out_dir`/profiles, where every profile keeps its history and gets its
-    new list as full catalog records, best first, or an empty list when the
-    model gave it no scores.  A month with no landed ratings recommends
+    and `out_dir`/profiles/month=M, where every profile keeps its history and
+    gets its new list as full catalog records, best first, or an empty list
+    when the model gave it no scores.  A rerun of a month replaces only that
+    month's partitions.  A month with no landed ratings recommends
     nothing.  Returns the recommendations table, read back.
     """
     month = month or latest_month(spark, base_dir)
@@ -153,11 +155,12 @@ def refresh_recommendations(spark: SparkSession, base_dir: str, out_dir: str, mo
     profiles = read_table(spark, base_dir, "profile_state")
     catalog = read_table(spark, base_dir, "catalog_state")
     recs = recommendations(spark, profiles, catalog, monthly_training(spark, base_dir, month), k, work_dir=out_dir)
-    table = posixpath.join(out_dir, "recommendations", f"month={month}")
-    recs.write.mode("overwrite").parquet(table)
-    stored = spark.read.parquet(table)
+    table = posixpath.join(out_dir, "recommendations")
+    write_partitions(recs.withColumn("month", F.lit(month)), table, ["month"])
+    stored = spark.read.parquet(table).where(F.col("month") == month).drop("month")
     lists = U.hydrate_recommendations(stored.select("user_id", "rank", "movie_id"), catalog)
-    U.attach_recommendations(profiles, lists).write.mode("overwrite").parquet(posixpath.join(out_dir, "profiles"))
+    refreshed = U.attach_recommendations(profiles, lists).withColumn("month", F.lit(month))
+    write_partitions(refreshed, posixpath.join(out_dir, "profiles"), ["month"])
     return stored
 
 

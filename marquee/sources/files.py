@@ -102,8 +102,11 @@ def _restore_empty(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write text columns as header CSV that `read_movies_csv` reads back exactly."""
-    (df.write.mode("overwrite").option("header", "true").option("quote", '"').option("escape", '"')
+    """Write text columns as header CSV that `read_movies_csv` reads back exactly.
+
+    The target folder must not exist yet.
+    """
+    (df.write.mode("errorifexists").option("header", "true").option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
 
