@@ -33,22 +33,31 @@ def encode_events(enriched: DataFrame, *, keep=()) -> DataFrame:
     return enriched.select(*keep, encode_event("movie_id", "user_id", "rating", "rated_at", "title").alias("event"))
 
 
-def decode_events(messages: DataFrame) -> DataFrame:
+def _string_field(e, name: str, strict: bool):
+    """A decoded text field; with `strict`, null unless the raw value holds a JSON string there."""
+    if not strict:
+        return e[name]
+    return F.when(F.col("value").rlike('"%s"\\s*:\\s*"' % name), e[name])
+
+
+def decode_events(messages: DataFrame, strict_strings: bool = False) -> DataFrame:
     """Event messages that parse as JSON objects, as typed columns.
 
-    Ids, time and title are taken as strings; rating is the valoration when
-    it is a JSON number, else null; ts is the time read as epoch seconds.
+    Ids, time and title are taken as text; rating is the valoration when it
+    is a JSON number, else null; ts is the time read as epoch seconds.  With
+    `strict_strings`, a text field given as a JSON number, boolean or object
+    decodes to null instead of its text (one extra pattern test per field).
     """
     keep = [c for c in messages.columns if c != "value"]
     e = decode_event("value")
     return (
         messages.where(is_json_object("value"))
         .select(*keep,
-                e["idMovie"].alias("movie_id"),
-                e["idUser"].alias("user_id"),
+                _string_field(e, "idMovie", strict_strings).alias("movie_id"),
+                _string_field(e, "idUser", strict_strings).alias("user_id"),
                 e["valoration"].alias("rating"),
-                e["timeValoration"].alias("rated_at"),
-                e["titleMovie"].alias("title"))
+                _string_field(e, "timeValoration", strict_strings).alias("rated_at"),
+                _string_field(e, "titleMovie", strict_strings).alias("title"))
         .withColumn("ts", epoch_seconds_ts("rated_at"))
     )
 

@@ -24,7 +24,7 @@ def event_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def decode_events_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Event messages that are JSON objects, decoded into typed columns."""
-    return decode_events(read_table(spark, base_dir, "event_msgs")).select(
+    return decode_events(read_table(spark, base_dir, "event_msgs"), strict_strings=True).select(
         "msg_partition", "msg_offset", "movie_id", "user_id", "rating", "rated_at", "title", "ts")
 
 

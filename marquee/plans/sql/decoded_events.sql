@@ -1,4 +1,4 @@
--- Event messages that are JSON objects, decoded.
+-- Event messages that are JSON objects, decoded; text fields only when given as JSON strings.
 WITH raw AS (
     SELECT msg_partition, msg_offset, CASE WHEN json_valid(value) THEN value::JSON END AS j
     FROM event_msgs
@@ -7,12 +7,12 @@ WITH raw AS (
     FROM raw
 ), decoded AS (
     SELECT msg_partition, msg_offset,
-           o->>'$.idMovie' AS movie_id,
-           o->>'$.idUser' AS user_id,
+           CASE WHEN json_type(o->'$.idMovie') = 'VARCHAR' THEN o->>'$.idMovie' END AS movie_id,
+           CASE WHEN json_type(o->'$.idUser') = 'VARCHAR' THEN o->>'$.idUser' END AS user_id,
            CASE WHEN json_type(o->'$.valoration') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
                 THEN CAST(o->>'$.valoration' AS DOUBLE) END AS rating,
-           o->>'$.timeValoration' AS rated_at,
-           o->>'$.titleMovie' AS title
+           CASE WHEN json_type(o->'$.timeValoration') = 'VARCHAR' THEN o->>'$.timeValoration' END AS rated_at,
+           CASE WHEN json_type(o->'$.titleMovie') = 'VARCHAR' THEN o->>'$.titleMovie' END AS title
     FROM obj
     WHERE o IS NOT NULL
 ), micros AS (

@@ -74,3 +74,16 @@ def test_decode_event(spark):
     assert [r.ok for r in rows] == [True, True, False, False, False, False]
     assert rows[0].e.valoration == 4.0 and rows[0].e.titleMovie == "T"
     assert rows[1].e.valoration is None and rows[1].e.idMovie == "10" and rows[1].e.titleMovie is None
+
+
+def test_decode_events_strict_strings(spark):
+    from marquee.operators.events import decode_events
+
+    msgs = spark.createDataFrame([
+        (0, 0, '{"idMovie":"11","idUser":"1","valoration":4.0,"timeValoration":"1204455600","titleMovie":"T"}'),
+        (0, 1, '{"idMovie":11,"idUser": "1","valoration":"4","timeValoration":1204455600,"titleMovie":null}')],
+        "msg_partition int, msg_offset bigint, value string")
+    rows = {r.msg_offset: r for r in decode_events(msgs, strict_strings=True).collect()}
+    assert (rows[0].movie_id, rows[0].user_id, rows[0].rating, rows[0].rated_at) == ("11", "1", 4.0, "1204455600")
+    assert (rows[1].movie_id, rows[1].user_id, rows[1].rating, rows[1].rated_at, rows[1].title) == (
+        None, "1", None, None, None)
