@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import genre_label, is_blank, plain_int
-from marquee.schemas import CATALOG, CATALOG_COLUMNS
+from marquee.schemas import CATALOG
 
 # Candidate defaults for a missing title or genre list.
 NO_TITLE = "s/t"
