@@ -13,14 +13,14 @@ from marquee.functions.values import (
 )
 from marquee.functions.genres import genre_label, parse_genres
 from marquee.functions.times import (
-    day_key, epoch_seconds_ts, floor_hour, floor_minute, in_intervals, month_key, parse_interval, utc_date,
+    arrived_between, day_key, epoch_seconds_ts, floor_hour, floor_minute, in_intervals, month_key, parse_interval, utc_date,
 )
 from marquee.functions.events import decode_event, encode_event, is_json_object
 
 __all__ = [
     "field", "finite_number", "is_blank", "plain_int", "split_plain",
     "genre_label", "parse_genres",
-    "day_key", "epoch_seconds_ts", "floor_hour", "floor_minute", "in_intervals", "month_key",
+    "arrived_between", "day_key", "epoch_seconds_ts", "floor_hour", "floor_minute", "in_intervals", "month_key",
     "parse_interval", "utc_date",
     "decode_event", "encode_event", "is_json_object",
 ]

@@ -4,7 +4,7 @@ Floors and dates are computed from epoch arithmetic, so they are UTC
 whatever the session time zone is.
 """
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,6 +52,26 @@ def utc_date(ts) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / F.lit(86_400_000_000)).cast("int"))
 
 
+def arrived_between(ts, first_day, last_day) -> Column:
+    """True when a timestamp falls on a UTC day from `first_day` to `last_day`.
+
+    A half-open range on the column itself, so Parquet statistics and
+    partition pruning apply (a function of the column would defeat them).
+    """
+    start = datetime.combine(_day(first_day), datetime.min.time(), tzinfo=timezone.utc)
+    end = datetime.combine(_day(last_day) + timedelta(days=1), datetime.min.time(), tzinfo=timezone.utc)
+    c = _c(ts)
+    return (c >= F.lit(start)) & (c < F.lit(end))
+
+
+def _day(d) -> date:
+    if isinstance(d, datetime):
+        return d.date()
+    if isinstance(d, date):
+        return d
+    return date.fromisoformat(str(d).replace("/", "-"))
+
+
 def day_key(day) -> Column:
     """A date as a yyyy/MM/dd folder key."""
     return F.date_format(_c(day), "yyyy/MM/dd")
