@@ -16,13 +16,18 @@ RATING_SEPARATOR = ","
 MOVIE_SEPARATOR = ";"
 
 
-def rating_reject_reason(user_id, movie_id, rating, rated_at, n_fields=None) -> Column:
-    """The first reason a rating cannot be used, or null when it is accepted."""
+def rating_reject_reason(user_id, movie_id, rating, rated_at, n_fields=None, rating_value=None) -> Column:
+    """The first reason a rating cannot be used, or null when it is accepted.
+
+    `rating_value`, when given, is the already typed rating (see
+    `finite_number`), so the text is not parsed twice.
+    """
+    value = finite_number(rating) if rating_value is None else rating_value
     reason = (
         F.when(is_blank(user_id), F.lit("no_user"))
         .when(is_blank(movie_id), F.lit("no_movie"))
         .when(is_blank(rated_at), F.lit("no_time"))
-        .when(finite_number(rating).isNull(), F.lit("bad_rating"))
+        .when(value.isNull(), F.lit("bad_rating"))
     )
     if n_fields is not None:
         reason = F.when(n_fields < 4, F.lit("too_short")).otherwise(reason)
@@ -40,8 +45,10 @@ def split_rating_lines(messages: DataFrame) -> DataFrame:
         .withColumn("movie_id", field(F.col("_parts"), 1))
         .withColumn("rating_text", field(F.col("_parts"), 2))
         .withColumn("rated_at", field(F.col("_parts"), 3))
+        .withColumn("rating", finite_number("rating_text"))
         .withColumn("reason", rating_reject_reason(
-            F.col("user_id"), F.col("movie_id"), F.col("rating_text"), F.col("rated_at"), F.col("_n")))
+            F.col("user_id"), F.col("movie_id"), F.col("rating_text"), F.col("rated_at"), F.col("_n"),
+            rating_value=F.col("rating")))
         .drop("_parts", "_n")
     )
 
@@ -56,8 +63,7 @@ def parse_rating_lines(messages: DataFrame) -> DataFrame:
     return (
         split_rating_lines(messages)
         .where(F.col("reason").isNull())
-        .select(*keep, "user_id", "movie_id",
-                finite_number("rating_text").alias("rating"), "rated_at")
+        .select(*keep, "user_id", "movie_id", "rating", "rated_at")
     )
 
 
@@ -66,9 +72,11 @@ def valid_ratings(rows: DataFrame) -> DataFrame:
 
     The text rating column is replaced by its double value.
     """
-    reason = rating_reject_reason(F.col("user_id"), F.col("movie_id"), F.col("rating"), F.col("rated_at"))
-    cols = [finite_number("rating").alias("rating") if c == "rating" else F.col(c) for c in rows.columns]
-    return rows.where(reason.isNull()).select(*cols)
+    typed = rows.withColumn("_rating", finite_number("rating"))
+    reason = rating_reject_reason(F.col("user_id"), F.col("movie_id"), F.col("rating"), F.col("rated_at"),
+                                  rating_value=F.col("_rating"))
+    cols = [F.col("_rating").alias("rating") if c == "rating" else F.col(c) for c in rows.columns]
+    return typed.where(reason.isNull()).select(*cols)
 
 
 def rating_rejects(csv_rows: DataFrame, messages: DataFrame) -> DataFrame:
