@@ -10,7 +10,7 @@ grouping and order, and readers never need the raw events again.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions import floor_hour, in_intervals, utc_date
+from marquee.functions import floor_hour, in_intervals, parse_interval, utc_date
 
 # The dimensions of the rollup, after its minute.
 ROLLUP_DIMENSIONS = ["movie_id", "title", "user_id"]
@@ -81,9 +81,18 @@ def within_intervals(rollup: DataFrame, intervals=DEFAULT_INTERVALS) -> DataFram
     """Rollup rows whose minute lies in any half-open UTC interval.
 
     A plain range predicate on `minute`, so Parquet statistics skip row
-    groups of a rollup stored sorted by minute.
+    groups of a rollup stored sorted by minute.  A stored rollup that is
+    partitioned by UTC `month` (yyyy-MM) also gets the matching month range,
+    so month folders outside the intervals are never listed or read.
     """
-    return rollup.where(in_intervals(F.col("minute"), intervals))
+    cond = in_intervals(F.col("minute"), intervals)
+    if "month" in rollup.columns:
+        months = F.lit(False)
+        for iv in intervals:
+            start, end = parse_interval(iv) if isinstance(iv, str) else iv
+            months = months | F.col("month").between(F.lit(start.strftime("%Y-%m")), F.lit(end.strftime("%Y-%m")))
+        cond = months & cond
+    return rollup.where(cond)
 
 
 def views_by(rollup: DataFrame, dimension: str) -> DataFrame:

@@ -22,6 +22,15 @@ def event_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.event_rows(timed_events(read_table(spark, base_dir, "event_msgs")))
 
 
+def stored_top_movies(spark: SparkSession, rollup_root: str, compacted_root: str = None,
+                      intervals=R.DEFAULT_INTERVALS, n: int = R.DEFAULT_TOP_N) -> DataFrame:
+    """The top-N query over the rollup the streaming job keeps, pruned to the intervals' days."""
+    from marquee.streaming.jobs import read_rollup
+
+    partials = read_rollup(spark, rollup_root, compacted_root)
+    return R.top_movies(partials, intervals, n)
+
+
 def decode_events_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Event messages that are JSON objects, decoded into typed columns."""
     return decode_events(read_table(spark, base_dir, "event_msgs"), strict_strings=True).select(
