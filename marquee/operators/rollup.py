@@ -138,8 +138,21 @@ def distinct_per_day(rollup: DataFrame, dimension: str, sketch: str, name: str)
                                    F.count_distinct(dimension).alias("exact_" + name))
 
 
+def hourly_series(events: DataFrame) -> DataFrame:
+    """Hourly views, rating sum and approximate distinct users and movies, from timed events.
+
+    One aggregation; the sketches equal those `views_timeseries` merges from
+    a stored rollup, since an HLL sketch does not depend on merge order.
+    """
+    return (events.groupBy(floor_hour("minute").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("views"),
+                 F.coalesce(F.sum("rating"), F.lit(0.0)).alias("rating_sum"),
+                 estimate(F.hll_sketch_agg("user_id", HLL_LG_K)).alias("users"),
+                 estimate(F.hll_sketch_agg("movie_id", HLL_LG_K)).alias("movies")))
+
+
 def views_timeseries(rollup: DataFrame) -> DataFrame:
-    """Hourly views, rating sum and approximate distinct users and movies."""
+    """Hourly views, rating sum and approximate distinct users and movies, from a stored rollup."""
     return (merge_rollup(rollup, floor_hour("minute").alias("hour"))
             .select("hour", "views",
                     F.coalesce(F.col("rating_sum"), F.lit(0.0)).alias("rating_sum"),

@@ -76,7 +76,7 @@ def unique_movies_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def views_timeseries_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly events, rating sum and approximate distinct users and movies."""
-    return R.views_timeseries(event_rollup(spark, base_dir))
+    return R.hourly_series(timed_events(read_table(spark, base_dir, "event_msgs")))
 
 
 def movie_interval_stats_query(spark: SparkSession, base_dir: str, intervals=R.DEFAULT_INTERVALS) -> DataFrame:

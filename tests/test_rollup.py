@@ -54,3 +54,10 @@ def test_top_n_ties_and_interval(spark):
         (datetime.datetime(2017, 3, 2, 11, 29), "c", 1)], "minute timestamp, movie_id string, views bigint")
     assert [tuple(r) for r in R.top_movies(rows, n=2).collect()] == [("a", 1), ("b", 1)]
     assert [tuple(r) for r in R.top_movies(rows, n=3).collect()] == [("a", 1), ("b", 1), ("c", 1)]
+
+
+def test_hourly_series_equals_merged_rollup(spark):
+    ev = timed_events(_events(spark))
+    direct = R.hourly_series(ev)
+    merged = R.views_timeseries(R.minute_rollup(ev))
+    assert direct.exceptAll(merged).count() == 0 and merged.exceptAll(direct).count() == 0
