@@ -68,3 +68,12 @@ def test_csv_round_trip(spark, tmp_dir):
     files.write_csv(rows, path)
     back = files.read_movies_csv(spark, path)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_command_line_daily(spark, sf0001, tmp_dir):
+    from marquee import cli
+
+    assert cli.main(["DAILY", "2024/10/07", "--input", sf0001, "--out", tmp_dir]) == 0
+    catalog = snapshots.read_snapshot(spark, os.path.join(tmp_dir, "state", "catalog"), "2024-10-07", CATALOG)
+    assert catalog.count() >= read_table(spark, sf0001, "catalog_state").count()
+    assert spark.read.parquet(os.path.join(tmp_dir, "archive")).where("month = '2024-10'").count() > 0
