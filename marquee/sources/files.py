@@ -24,8 +24,15 @@ ARCHIVE_PARTITIONS = ("month", "ingest_date")
 _QUOTED_EMPTY = "\u0000"
 
 
-def write_partitions(df: DataFrame, root: str, partitions, fmt: str = "parquet") -> None:
-    """Write `df` under `root`, replacing only the partitions present in `df`."""
+def write_partitions(df: DataFrame, root: str, partitions, fmt: str = "parquet", rebalance: bool = False) -> None:
+    """Write `df` under `root`, replacing only the partitions present in `df`.
+
+    With `rebalance`, rows are first grouped by the partition columns with
+    Spark's REBALANCE hint, so adaptive execution writes files of the advisory
+    size per partition value instead of one small file per task and value.
+    """
+    if rebalance:
+        df = df.hint("rebalance", *partitions)
     (df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions).save(root))
 
