@@ -38,10 +38,22 @@ def _parser():
     p.add_argument("--load-id", help="csv mode: name of the load")
     p.add_argument("--last", help="replay mode: last day")
     p.add_argument("--month", help="recommend mode: yyyy-MM")
-    p.add_argument("--sink-format", default="json")
+    p.add_argument("--sink-format", default="json", help="event sink: json, parquet or kafka")
+    p.add_argument("--sink-option", action="append", default=[], metavar="KEY=VALUE",
+                   help="event sink option, e.g. kafka.bootstrap.servers=host:9092 or topic=events")
+    p.add_argument("--source-format", default="parquet", help="stream mode: parquet (message folder) or kafka")
+    p.add_argument("--source-option", action="append", default=[], metavar="KEY=VALUE",
+                   help="stream mode: source option, e.g. kafka.bootstrap.servers=host:9092")
+    p.add_argument("--movies-topic", default="movies", help="stream mode with kafka: movie topic")
+    p.add_argument("--ratings-topic", default="ratings", help="stream mode with kafka: rating topic")
+    p.add_argument("--trigger", default="10 seconds", help="stream mode: micro-batch interval")
     return p
 
 
+def _options(pairs) -> dict:
+    return dict(pair.split("=", 1) for pair in pairs)
+
+
 def main(argv=None):
     args = _parser().parse_args(argv)
     spark = build_session("marquee-" + args.mode)
@@ -56,7 +68,8 @@ def main(argv=None):
         ratings = ratings.select(F.monotonically_increasing_id().alias("seq"), *tag, *ratings.columns)
         catalog = daily.catalog_as_of(spark, posixpath.join(out, "state"), day, read_table(spark, args.input,
                                                                                           "catalog_state"))
-        landing.bulk_load(spark, films, ratings, catalog, posixpath.join(out, "landing"), args.sink_format)
+        landing.bulk_load(spark, films, ratings, catalog, posixpath.join(out, "landing"), args.sink_format,
+                          _options(args.sink_option))
     elif args.mode == "daily":
         day = daily.parse_day_arg(args.day)
         daily.daily_update(spark, day, daily.inputs_from_tables(spark, args.input, day),
@@ -71,6 +84,7 @@ def main(argv=None):
     elif args.mode == "stream":
         from marquee.plans.streams import topic_stream
         from marquee.streaming import jobs
+        from marquee.streaming.sources import message_stream
 
         catalog_root = posixpath.join(out, "state", "catalog")
 
@@ -80,9 +94,16 @@ def main(argv=None):
                 return read_table(spark, args.input, "catalog_state")
             return spark.read.parquet(snapshots.snapshot_path(catalog_root, last))
 
-        queries = jobs.stream_ingest(spark, topic_stream(spark, args.input, "movie_lines"),
-                                     topic_stream(spark, args.input, "rating_lines"), posixpath.join(out, "stream"),
-                                     current_catalog, sink_format=args.sink_format)
+        if args.source_format == "kafka":
+            source = _options(args.source_option)
+            movies = message_stream(spark, "kafka", options={**source, "subscribe": args.movies_topic})
+            ratings = message_stream(spark, "kafka", options={**source, "subscribe": args.ratings_topic})
+        else:
+            movies = topic_stream(spark, args.input, "movie_lines")
+            ratings = topic_stream(spark, args.input, "rating_lines")
+        queries = jobs.stream_ingest(spark, movies, ratings, posixpath.join(out, "stream"), current_catalog,
+                                     sink_format=args.sink_format, sink_options=_options(args.sink_option),
+                                     trigger=args.trigger)
         for q in queries:
             q.awaitTermination()
     return 0
