@@ -47,6 +47,7 @@ def _parser():
     p.add_argument("--movies-topic", default="movies", help="stream mode with kafka: movie topic")
     p.add_argument("--ratings-topic", default="ratings", help="stream mode with kafka: rating topic")
     p.add_argument("--trigger", default="10 seconds", help="stream mode: micro-batch interval")
+    p.add_argument("--once", action="store_true", help="stream mode: process what is available, then stop")
     return p
 
 
@@ -103,7 +104,7 @@ def main(argv=None):
             ratings = topic_stream(spark, args.input, "rating_lines")
         queries = jobs.stream_ingest(spark, movies, ratings, posixpath.join(out, "stream"), current_catalog,
                                      sink_format=args.sink_format, sink_options=_options(args.sink_option),
-                                     trigger=args.trigger)
+                                     trigger=args.trigger, available_now=args.once)
         for q in queries:
             q.awaitTermination()
     return 0

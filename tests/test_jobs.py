@@ -77,3 +77,13 @@ def test_command_line_daily(spark, sf0001, tmp_dir):
     catalog = snapshots.read_snapshot(spark, os.path.join(tmp_dir, "state", "catalog"), "2024-10-07", CATALOG)
     assert catalog.count() >= read_table(spark, sf0001, "catalog_state").count()
     assert spark.read.parquet(os.path.join(tmp_dir, "archive")).where("month = '2024-10'").count() > 0
+
+
+def test_command_line_stream_once(spark, sf0001, tmp_dir):
+    from marquee import cli
+
+    assert cli.main(["stream", "--once", "--input", sf0001, "--out", tmp_dir]) == 0
+    landed = spark.read.parquet(os.path.join(tmp_dir, "stream", "ratings"))
+    accepted = read_table(spark, sf0001, "rating_lines").count() - spark.read.parquet(
+        os.path.join(tmp_dir, "stream", "rejects", "ratings")).count()
+    assert landed.count() == accepted
