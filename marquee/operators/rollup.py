@@ -191,3 +191,15 @@ def titles_per_movie(rollup: DataFrame) -> DataFrame:
     w = Window.partitionBy("movie_id")
     return (per_title.withColumn("_titles", F.count(F.lit(1)).over(w))
             .where(F.col("_titles") >= 2).drop("_titles"))
+
+
+def rating_distribution(events: DataFrame, intervals=DEFAULT_INTERVALS) -> DataFrame:
+    """(movie_id, rating, events): how often each numeric rating was given to
+    each movie inside the intervals.
+
+    Ratings are not a rollup dimension, so this reads timed events; the
+    aggregation is partial before its shuffle, so a hot movie costs one row
+    per task and rating value.
+    """
+    rows = within_intervals(events, intervals).where(F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
+    return rows.groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("events"))

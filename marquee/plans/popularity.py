@@ -122,3 +122,8 @@ def top_movies_from_ratings_query(spark: SparkSession, base_dir: str, intervals=
                                   n: int = R.DEFAULT_TOP_N) -> DataFrame:
     """The flagship top-N fed from raw bulk and streamed ratings."""
     return R.top_movies(R.event_rows(ratings_as_events(spark, base_dir)), intervals, n)
+
+
+def rating_distribution_query(spark: SparkSession, base_dir: str, intervals=R.DEFAULT_INTERVALS) -> DataFrame:
+    """Per movie and numeric rating: the number of timed events inside the intervals."""
+    return R.rating_distribution(timed_events(read_table(spark, base_dir, "event_msgs")), intervals)

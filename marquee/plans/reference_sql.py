@@ -65,6 +65,7 @@ SQL_FILES = {
     "merge_user_history": "profiles_with_stream_pairs.sql",
     "daily_update": "catalog_after_latest_day.sql",
     "replay_days": "catalog_after_all_days.sql",
+    "rating_distribution": "rating_distribution.sql",
 }
 
 
