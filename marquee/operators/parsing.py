@@ -79,25 +79,38 @@ def valid_ratings(rows: DataFrame) -> DataFrame:
     return typed.where(reason.isNull()).select(*cols)
 
 
-def rating_rejects(csv_rows: DataFrame, messages: DataFrame) -> DataFrame:
-    """Quarantine: every rating row or message that cannot become a rating.
-
-    Columns: source ('csv' or 'stream'), ref (seq, or partition:offset),
-    raw (the message, or the four csv fields joined by ','), reason.
-    """
-    csv = csv_rows.select(
+def csv_rating_rejects(csv_rows: DataFrame, keep=()) -> DataFrame:
+    """Bulk rating rows that cannot become ratings: source 'csv', ref (seq),
+    raw (the four fields joined by ',', null as empty), reason, plus `keep` columns."""
+    reason = rating_reject_reason(F.col("user_id"), F.col("movie_id"), F.col("rating"), F.col("rated_at"))
+    return csv_rows.select(
         F.lit("csv").alias("source"),
         F.col("seq").cast("string").alias("ref"),
         F.concat_ws(",", *[F.coalesce(F.col(c), F.lit("")) for c in ("user_id", "movie_id", "rating", "rated_at")]).alias("raw"),
-        rating_reject_reason(F.col("user_id"), F.col("movie_id"), F.col("rating"), F.col("rated_at")).alias("reason"),
-    )
-    stream = split_rating_lines(messages).select(
+        reason.alias("reason"),
+        *keep,
+    ).where(F.col("reason").isNotNull())
+
+
+def stream_rating_rejects(messages: DataFrame, keep=()) -> DataFrame:
+    """Rating messages that cannot become ratings: source 'stream', ref
+    (partition:offset), raw (the message), reason, plus `keep` columns."""
+    return split_rating_lines(messages).select(
         F.lit("stream").alias("source"),
         F.concat_ws(":", F.col("msg_partition").cast("string"), F.col("msg_offset").cast("string")).alias("ref"),
         F.col("value").alias("raw"),
         "reason",
-    )
-    return csv.unionByName(stream).where(F.col("reason").isNotNull())
+        *keep,
+    ).where(F.col("reason").isNotNull())
+
+
+def rating_rejects(csv_rows: DataFrame, messages: DataFrame) -> DataFrame:
+    """Quarantine: every rating row or message that cannot become a rating.
+
+    Columns: source ('csv' or 'stream'), ref (seq, or partition:offset),
+    raw (the message, or the four csv fields joined by ','), reason.
+    """
+    return csv_rating_rejects(csv_rows).unionByName(stream_rating_rejects(messages))
 
 
 def split_movie_lines(messages: DataFrame) -> DataFrame:
