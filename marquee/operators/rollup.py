@@ -16,7 +16,7 @@ from marquee.functions import floor_hour, in_intervals, parse_interval, utc_date
 ROLLUP_DIMENSIONS = ["movie_id", "title", "user_id"]
 # HLL precision: 2^14 buckets, about 0.8% standard error, exact for small sets.
 HLL_LG_K = 14
-# The interval of the shipped top-N example query.
+# Default interval of the top-N queries, half-open and UTC.
 DEFAULT_INTERVALS = ("2008-03-02T11:00:00/2017-03-02T11:30:00",)
 DEFAULT_TOP_N = 1000
 
