@@ -66,6 +66,9 @@ SQL_FILES = {
     "daily_update": "catalog_after_latest_day.sql",
     "replay_days": "catalog_after_all_days.sql",
     "rating_distribution": "rating_distribution.sql",
+    "daily_profile_update": "profiles_after_latest_day.sql",
+    "hydrate_recommendations": "hydrated_stored_lists.sql",
+    "attach_recommendations": "profiles_with_hydrated_lists.sql",
 }
 
 
