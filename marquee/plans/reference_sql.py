@@ -69,6 +69,9 @@ SQL_FILES = {
     "daily_profile_update": "profiles_after_latest_day.sql",
     "hydrate_recommendations": "hydrated_stored_lists.sql",
     "attach_recommendations": "profiles_with_hydrated_lists.sql",
+    "parse_genres": "parsed_genres.sql",
+    "project_movies": "projected_movies.sql",
+    "parse_movie_lines": "parsed_movie_lines.sql",
 }
 
 
