@@ -72,6 +72,9 @@ SQL_FILES = {
     "parse_genres": "parsed_genres.sql",
     "project_movies": "projected_movies.sql",
     "parse_movie_lines": "parsed_movie_lines.sql",
+    "encode_events": "rating_line_events.sql",
+    "stream_enrich": "rating_line_events.sql",
+    "bulk_load": "bulk_rating_events.sql",
 }
 
 
