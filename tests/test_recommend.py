@@ -58,3 +58,18 @@ def test_top_k_ties_by_lower_item(spark):
                                    "user int, item int, score double")
     got = [tuple(r) for r in M.top_k_per_user(scores, 2).orderBy("user", "rank").collect()]
     assert got == [(1, 1, 4, 2.0), (1, 2, 3, 1.0), (2, 1, 9, 0.5)]
+
+
+def test_model_queries_on_tables(spark, sf0001):
+    from marquee.plans import recommend as P
+
+    scores = P.als_score_query(spark, sf0001)
+    assert scores.where(F.isnan("score") | F.col("score").isNull()).count() == 0
+    typed = P.type_ratings_query(spark, sf0001)
+    assert scores.join(typed, "seq", "left_anti").count() == 0
+    rmse = P.als_holdout_rmse_query(spark, sf0001).first()
+    assert rmse.scored <= rmse.held_out and (rmse.rmse is None or rmse.rmse >= 0)
+    single = P.recommend_single_user_query(spark, sf0001)
+    assert single.select("user_id").distinct().count() <= 1
+    ranks = [r["rank"] for r in single.orderBy("rank").collect()]
+    assert ranks == list(range(1, len(ranks) + 1)) and len(ranks) <= 20
