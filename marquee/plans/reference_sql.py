@@ -75,6 +75,7 @@ SQL_FILES = {
     "encode_events": "rating_line_events.sql",
     "stream_enrich": "rating_line_events.sql",
     "bulk_load": "bulk_rating_events.sql",
+    "document_json": "catalog_documents.sql",
 }
 
 
