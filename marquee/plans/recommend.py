@@ -2,6 +2,7 @@
 
 import logging
 import posixpath
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +38,23 @@ def history_rows(profiles: DataFrame) -> DataFrame:
         "user", "item", "rating")
 
 
+def month_range(month: str):
+    """The first day of a yyyy-MM month and the first day of the next one."""
+    year, mon = (int(x) for x in month.split("-"))
+    start = date(year, mon, 1)
+    end = date(year + mon // 12, mon % 12 + 1, 1)
+    return start, end
+
+
 def month_ratings(typed: DataFrame, month: str, cap: int = M.USER_CAP) -> DataFrame:
-    """Typed ratings of one month (yyyy-MM of ingest_date) with user below the cap."""
-    return cap_users(typed.where(month_key("ingest_date") == F.lit(month)), cap)
+    """Typed ratings of one month (yyyy-MM of ingest_date) with user below the cap.
+
+    The month is a date range on ingest_date, which Parquet statistics and
+    day partitions can prune on.
+    """
+    start, end = month_range(month)
+    rows = typed.where((F.col("ingest_date") >= F.lit(start)) & (F.col("ingest_date") < F.lit(end)))
+    return cap_users(rows, cap)
 
 
 def monthly_training(spark: SparkSession, base_dir: str, month: str = None, cap: int = M.USER_CAP,
