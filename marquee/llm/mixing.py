@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from marquee.llm.tables import WORD, running_total, shuffle_width, stored, table
 
 MAX_REPEATS = 3
+#: Rows of the table of taken documents that may be sent whole to every executor.
+BROADCAST_ROWS = 1_000_000
 
 
 def cycling_weight(rank: Column) -> Column:
@@ -92,6 +94,22 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def mix_documents(docs: DataFrame, weight=cycling_weight, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """`docs` as the mix takes them: rows left out are gone, rows taken again are repeated.
+
+    Sizes are words.  Documents without words are taken once at most.  Of rows that repeat id,
+    source and text, each is taken as often as the one taken most.
+    """
+    key = {"_id": F.col("doc_id"), "_source": F.col("source"), "_text": F.crc32(F.col("text").cast("binary"))}
+    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), key["_text"].alias("_text")), "mix-sizes")
+    taken = stored(mix_sources(sizes, weight, max_repeats).where("copies > 0").groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "_text")
+                   .agg(F.max(F.when(F.col("size") > 0, F.col("copies")).otherwise(1)).alias("_copies")), "mix")
+    if taken.count() <= BROADCAST_ROWS:
+        taken = F.broadcast(taken)
+    same = [value.eqNullSafe(taken[name]) for name, value in key.items()]
+    return docs.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, repeats counted."""
     sizes = stored(table(spark, folder, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
