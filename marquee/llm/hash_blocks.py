@@ -2,6 +2,7 @@
 
 Hashes are dealt into blocks by value.  For each block and batch of documents one row
 holds all its hashes as bytes, so a shuffle moves eight bytes a hash instead of a row.
+What a block finds goes back in the same form, one row for each group of documents.
 """
 
 from collections.abc import Iterator
@@ -9,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_ROWS = 2500
+SLICE_ROWS = 1000
 
 
 def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -33,3 +34,17 @@ def runs(values: np.ndarray) -> np.ndarray:
 def joined(column: pa.ChunkedArray, kind) -> np.ndarray:
     """The numbers packed in all rows of a binary column."""
     return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def by_group(owners: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that puts the owners of a group together; the groups present, and the places where they start and the last ends."""
+    group = owners % groups
+    order = np.argsort(group, kind="stable")
+    new = runs(group[order])
+    return order, group[order][new], np.append(new, len(order))
+
+
+def packed_rows(groups: np.ndarray, bounds: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """One row for each group, with its stretch of every array as bytes."""
+    return pa.table({"group": pa.array(groups, pa.int64())} | {
+        name: pa.array([values[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary()) for name, values in columns.items()})

@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.hash_blocks import block_bounds, joined, runs, slices
+from marquee.llm.hash_blocks import block_bounds, by_group, joined, packed_rows, runs, slices
 from marquee.llm.tables import shuffle_width, stored, table
-from marquee.llm.words import text_bytes, whole_windows, window_hashes, word_hashes
+from marquee.llm.words import mix, text_bytes, whole_windows, window_hashes, word_hashes
 
 MIN_WORDS = 50
 #: Rows of the table of factors that may be sent whole to every executor.
@@ -52,39 +52,42 @@ def index_windows(width: int, blocks: int):
     return index
 
 
-def earlier_copies(rows: pa.Table) -> pa.Table:
+def earlier_copies(groups: int):
     """The places in each document where a run of one block starts that an earlier document has."""
-    hashes = joined(rows["hashes"], np.uint64)
-    counts = joined(rows["counts"], np.uint32)
-    entry = np.repeat(np.arange(len(counts)), counts)
-    order = np.argsort(hashes)
-    new = runs(hashes[order])
-    docs = joined(rows["docs"], np.int64)[entry[order]]
-    repeated = docs > np.repeat(np.minimum.reduceat(docs, new), np.diff(new, append=len(order)))
-    at = np.sort(order[repeated])
-    del hashes, order, docs
-    entry = entry[at]
-    place = joined(rows["low"], np.uint16)[at].astype(np.uint32) | joined(rows["high"], np.uint16)[at].astype(np.uint32) << np.uint32(16)
-    new = runs(entry)
-    data, offsets = place.tobytes(), np.append(new, len(at)) * 4
-    return pa.table({"doc_id": joined(rows["docs"], np.int64)[entry[new]],
-                     "text_key": joined(rows["text_keys"], np.uint32)[entry[new]].astype(np.int64),
-                     "places": pa.array([data[a:b] for a, b in zip(offsets, offsets[1:])], pa.binary())})
+
+    def find(rows: pa.Table) -> pa.Table:
+        hashes = joined(rows["hashes"], np.uint64)
+        counts = joined(rows["counts"], np.uint32)
+        entry = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        order = np.argsort(hashes)
+        new = runs(hashes[order])
+        docs = joined(rows["docs"], np.int64)
+        held = docs[entry[order]]
+        repeated = held > np.repeat(np.minimum.reduceat(held, new), np.diff(new, append=len(order)))
+        at = order[repeated]
+        del hashes, order, held
+        low, high = (joined(rows[c], np.uint16)[at].astype(np.uint32) for c in ("low", "high"))
+        docs, keys = docs[entry[at]], joined(rows["text_keys"], np.uint32)[entry[at]]
+        order, found, bounds = by_group(mix(docs.view(np.uint64)).astype(np.int64), groups)
+        return packed_rows(found, bounds, docs=docs[order], text_keys=keys[order], places=(low | high << np.uint32(16))[order])
+
+    return find
 
 
 def chain_factors(width: int):
     """Join the places of each document's repeated runs into factors: word ranges, as pairs of begin and end."""
 
-    def chain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for lists in batch.column("places").to_pylist():
-                place = np.sort(np.frombuffer(b"".join(lists), np.uint32)).astype(np.int64)
-                begin = np.flatnonzero(np.diff(place, prepend=-width - 1) > width)
-                end = np.append(begin[1:], len(place)) - 1
-                out.append(np.stack([place[begin], place[end] + width], 1).ravel().tolist())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(out, pa.list_(pa.int64()))],
-                                             ["doc_id", "text_key", "factors"])
+    def chain(rows: pa.Table) -> pa.Table:
+        docs, keys, place = joined(rows["docs"], np.int64), joined(rows["text_keys"], np.uint32).astype(np.int64), joined(rows["places"], np.uint32).astype(np.int64)
+        order = np.lexsort((place, keys, docs))
+        docs, keys, place = docs[order], keys[order], place[order]
+        new = np.concatenate([[True], (docs[1:] != docs[:-1]) | (keys[1:] != keys[:-1])]) if len(docs) else np.empty(0, bool)
+        begin = np.flatnonzero(new | (np.diff(place, prepend=0) > width))
+        end = np.append(begin[1:], len(place)) - 1
+        factors = np.stack([place[begin], place[end] + width], 1).ravel()
+        first = np.searchsorted(begin, np.flatnonzero(new))
+        return pa.table({"doc_id": docs[new], "text_key": keys[new],
+                         "factors": pa.ListArray.from_arrays(pa.array((2 * np.append(first, len(begin))).astype(np.int32)), pa.array(factors))})
 
     return chain
 
@@ -101,9 +104,8 @@ def repeated_factors(docs: DataFrame, width: int = MIN_WORDS) -> DataFrame:
     blocks = shuffle_width(docs.sparkSession) * 2
     keyed = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text", F.crc32(F.col("text").cast("binary")).alias("text_key")).where("text is not null")
     index = keyed.mapInArrow(index_windows(width, blocks), "block int, docs binary, text_keys binary, counts binary, hashes binary, low binary, high binary")
-    copies = index.groupBy("block").applyInArrow(earlier_copies, "doc_id long, text_key long, places binary")
-    return (copies.groupBy("doc_id", "text_key").agg(F.collect_list("places").alias("places"))
-            .mapInArrow(chain_factors(width), "doc_id long, text_key long, factors array<long>"))
+    copies = index.groupBy("block").applyInArrow(earlier_copies(blocks), "group long, docs binary, text_keys binary, places binary")
+    return copies.groupBy("group").applyInArrow(chain_factors(width), "doc_id long, text_key long, factors array<long>")
 
 
 def with_factors(docs: DataFrame, width: int = MIN_WORDS) -> DataFrame:
