@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected
-from marquee.llm.hash_blocks import block_bounds, joined, runs, slices
+from marquee.llm.hash_blocks import block_bounds, by_group, joined, packed_rows, runs, slices
 from marquee.llm.tables import shuffle_width, stored, table
 from marquee.llm.words import mix, whole_windows, window_hashes, word_hashes
 
@@ -111,21 +111,47 @@ def frequencies(rows: pa.Table) -> tuple[np.ndarray, ...]:
     return sets, sizes, counts, frequency
 
 
-def shared_ngrams(rows: pa.Table) -> pa.Table:
+def shared_ngrams(groups: int):
     """How many of each set's n-grams in a block occur in other sets."""
-    sets, sizes, counts, frequency = frequencies(rows)
-    shared = np.add.reduceat((frequency > 1).astype(np.int64), np.cumsum(counts, dtype=np.int64) - counts)
-    some = shared > 0
-    return pa.table({"set_id": sets[some], "size": sizes[some].astype(np.int64), "shared": shared[some]})
 
+    def count(rows: pa.Table) -> pa.Table:
+        sets, sizes, counts, frequency = frequencies(rows)
+        shared = np.add.reduceat(frequency > 1, np.cumsum(counts, dtype=np.int64) - counts, dtype=np.uint32)
+        some = shared > 0
+        sets, sizes, shared = sets[some], sizes[some], shared[some]
+        order, found, bounds = by_group(sets, groups)
+        return packed_rows(found, bounds, sets=sets[order], sizes=sizes[order], shared=shared[order])
 
-def rarity(rows: pa.Table) -> pa.Table:
+    return count
+
+
+def sets_that_may_link(percent: int):
+    """The sets of a group of which enough n-grams occur in other sets."""
+
+    def choose(rows: pa.Table) -> pa.Table:
+        sets, first, which = np.unique(joined(rows["sets"], np.int64), return_index=True, return_inverse=True)
+        shared = np.bincount(which, joined(rows["shared"], np.uint32), len(sets))
+        return pa.table({"set_id": sets[100 * shared >= percent * joined(rows["sizes"], np.uint32)[first].astype(np.int64)]})
+
+    return choose
+
+
+def rarity(groups: int):
     """A byte for each n-gram of each set in a block: 0 if no other set has it, else larger the more sets do."""
-    sets, _, counts, frequency = frequencies(rows)
-    level = np.minimum(np.ceil(8 * np.log2(frequency)), 255).astype(np.uint8).tobytes()
-    ends = np.cumsum(counts, dtype=np.int64)
-    return pa.table({"set_id": sets, "block": pa.array(np.full(len(sets), rows["block"][0].as_py(), np.int32)),
-                     "levels": pa.array([level[a:b] for a, b in zip(ends - counts, ends)], pa.binary())})
+
+    def rate(rows: pa.Table) -> pa.Table:
+        sets, _, counts, frequency = frequencies(rows)
+        level = np.minimum(np.ceil(8 * np.log2(frequency)), 255).astype(np.uint8)
+        order, found, bounds = by_group(sets, groups)
+        ends = np.cumsum(counts, dtype=np.int64)
+        sizes = counts[order].astype(np.int64)
+        moved = np.repeat((ends - counts)[order] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        table = packed_rows(found, bounds, sets=sets[order], counts=counts[order])
+        edges = np.concatenate([[0], np.cumsum(sizes)])[bounds]
+        return table.append_column("levels", packed_rows(found, edges, levels=level[moved])["levels"]).append_column(
+            "block", pa.array(np.full(len(found), rows["block"][0].as_py(), np.int32)))
+
+    return rate
 
 
 def describe_sets(width: int):
@@ -154,23 +180,26 @@ def pack_sets(blocks: int):
 def rarest_ngrams(blocks: int, percent: int):
     """The n-grams of which two similar sets must share one, without those that only one set has."""
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out, owner = [], []
-            for set_id, data, found in zip(*(batch.column(c).to_pylist() for c in ("set_id", "grams", "found")), strict=True):
-                grams = np.frombuffer(data, np.uint64)
-                order, _ = block_bounds(grams, blocks)
-                level = np.empty(len(grams), np.uint8)
-                level[order] = np.frombuffer(b"".join(f["levels"] for f in sorted(found, key=lambda f: f["block"])), np.uint8)
-                must_share = -(-percent * len(grams) // 100)
-                first = np.lexsort((grams, level))[:len(grams) - must_share + 1]
-                first = first[level[first] > 0]
-                out.append(grams[first].view(np.int64))
-                owner.append(np.full(len(first), set_id, np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.int64), *owner])), pa.array(np.concatenate([np.empty(0, np.int64), *out]))],
-                                             ["set_id", "gram"])
-
-    return run
+    def choose(sets: pa.Table, rated: pa.Table) -> pa.Table:
+        levels: dict[int, list[bytes]] = {}
+        for row in rated.sort_by("block").to_pylist():
+            ends = np.cumsum(np.frombuffer(row["counts"], np.uint32), dtype=np.int64).tolist()
+            for set_id, a, b in zip(np.frombuffer(row["sets"], np.int64).tolist(), [0, *ends], ends):
+                levels.setdefault(set_id, []).append(row["levels"][a:b])
+        out, owner = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for set_id, data in zip(sets["set_id"].to_pylist(), sets["grams"].to_pylist(), strict=True):
+            grams = np.frombuffer(data, np.uint64)
+            order, _ = block_bounds(grams, blocks)
+            level = np.empty(len(grams), np.uint8)
+            level[order] = np.frombuffer(b"".join(levels[set_id]), np.uint8)
+            must_share = -(-percent * len(grams) // 100)
+            first = np.lexsort((grams, level))[:len(grams) - must_share + 1]
+            first = first[level[first] > 0]
+            out.append(grams[first].view(np.int64))
+            owner.append(np.full(len(first), set_id, np.int64))
+        return pa.table({"set_id": np.concatenate(owner), "gram": np.concatenate(out)})
+
+    return choose
 
 
 def block_links(percent: int):
@@ -212,9 +241,10 @@ def block_links(percent: int):
 def similar_sets(sets: DataFrame, percent: int, block_ngrams: int) -> DataFrame:
     """(node, root) for all sets connected by similarity, from distinct (set_id, size, grams)."""
     blocks = shuffle_width(sets.sparkSession) * 2
-    found = (sets.mapInArrow(pack_sets(blocks), PACKED).groupBy("block").applyInArrow(rarity, "set_id long, block int, levels binary")
-             .groupBy("set_id").agg(F.collect_list(F.struct("block", "levels")).alias("found")))
-    rare = stored(sets.join(found, "set_id").select("set_id", "grams", "found").mapInArrow(rarest_ngrams(blocks, percent), "set_id long, gram long"), "rare-ngrams")
+    rated = (sets.mapInArrow(pack_sets(blocks), PACKED).groupBy("block")
+             .applyInArrow(rarity(blocks), "group long, sets binary, counts binary, levels binary, block int"))
+    grouped = sets.select(F.pmod("set_id", F.lit(blocks)).cast("long").alias("group"), "set_id", "grams")
+    rare = stored(grouped.groupBy("group").cogroup(rated.groupBy("group")).applyInArrow(rarest_ngrams(blocks, percent), "set_id long, gram long"), "rare-ngrams")
     hubs = rare.groupBy("gram").agg(F.min("set_id").alias("hub"))
     near = connected(rare.join(hubs, "gram").select(F.col("set_id").alias("a"), F.col("hub").alias("b")))
     near = near.unionByName(near.select(F.col("root").alias("node"), "root").distinct())
@@ -255,9 +285,9 @@ def similar_groups(docs: DataFrame, width: int = NGRAM_WORDS, percent: int = PER
     blocks = shuffle_width(spark) * 2
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     may_link = stored(
-        docs.select("text").mapInArrow(pack_texts(width, blocks), PACKED).groupBy("block").applyInArrow(shared_ngrams, "set_id long, size long, shared long")
-        .groupBy("set_id", "size").agg(F.sum("shared").alias("shared")).where(F.col("shared") * 100 >= F.col("size") * percent)
-        .select("set_id", F.lit(True).alias("may_link")), "may-link")
+        docs.select("text").mapInArrow(pack_texts(width, blocks), PACKED).groupBy("block")
+        .applyInArrow(shared_ngrams(blocks), "group long, sets binary, sizes binary, shared binary")
+        .groupBy("group").applyInArrow(sets_that_may_link(percent), "set_id long").withColumn("may_link", F.lit(True)), "may-link")
     if may_link.count() <= BROADCAST_ROWS:
         may_link = F.broadcast(may_link)
     members = stored(
