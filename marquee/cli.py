@@ -38,6 +38,8 @@ def _parser():
     p.add_argument("--load-id", help="csv mode: name of the load")
     p.add_argument("--last", help="replay mode: last day")
     p.add_argument("--month", help="recommend mode: yyyy-MM")
+    p.add_argument("--user-cap", type=int, default=rec.M.USER_CAP,
+                   help="recommend mode: the month's ratings train the model for integer user ids below this (default %(default)s)")
     p.add_argument("--sink-format", default="json", help="event sink: json, parquet or kafka")
     p.add_argument("--sink-option", action="append", default=[], metavar="KEY=VALUE",
                    help="event sink option, e.g. kafka.bootstrap.servers=host:9092 or topic=events")
@@ -81,7 +83,7 @@ def main(argv=None):
         backfill.replay_tables(spark, args.input, first, last, posixpath.join(out, "state"),
                                posixpath.join(out, "archive"))
     elif args.mode == "recommend":
-        rec.refresh_recommendations(spark, args.input, out, month=args.month)
+        rec.refresh_recommendations(spark, args.input, out, month=args.month, user_cap=args.user_cap)
     elif args.mode == "stream":
         from marquee.plans.streams import topic_stream
         from marquee.streaming import jobs

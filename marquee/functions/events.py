@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from marquee.schemas import EVENT_JSON
 
+# JSON has no NaN or Infinity and no single quotes.
+STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
 
 def encode_event(movie_id, user_id, rating, rated_at, title) -> Column:
     """One JSON event; the rating is a number and every other field a string."""
@@ -18,9 +21,9 @@ def encode_event(movie_id, user_id, rating, rated_at, title) -> Column:
 
 
 def is_json_object(value) -> Column:
-    """True when the text parses as a JSON object."""
+    """True when the text parses as a JSON object, by the standard's quotes and numbers."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.json_object_keys(v).isNotNull()
+    return F.coalesce(F.schema_of_variant(F.try_parse_json(v)).startswith("OBJECT"), F.lit(False))
 
 
 def decode_event(value) -> Column:
@@ -30,4 +33,4 @@ def decode_event(value) -> Column:
     decodes to null while the other fields are kept.
     """
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v, EVENT_JSON)
+    return F.from_json(v, EVENT_JSON, STRICT_JSON)

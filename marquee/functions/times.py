@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Non-negative epoch seconds with an optional fraction.
-EPOCH_SECONDS_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+EPOCH_SECONDS_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 # Times at or above this many epoch seconds are taken as unreadable.
 EPOCH_SECONDS_LIMIT = 10 ** 11
 

@@ -4,10 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain integer: optional sign, decimal digits, nothing else.
-PLAIN_INT_PATTERN = r"^[+-]?[0-9]+$"
+PLAIN_INT_PATTERN = r"^[+-]?[0-9]+\z"
 # A decimal number with an optional sign and fraction, allowing white space
-# around it.  At most 300 integer digits, so every match is a finite double.
-DECIMAL_PATTERN = r"^\s*[+-]?([0-9]{1,300}(\.[0-9]*)?|\.[0-9]+)\s*$"
+# around it.
+DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*\z"
 
 
 def _col(c):
@@ -33,11 +33,12 @@ def plain_int(c) -> Column:
 def finite_number(c) -> Column:
     """The double a text value spells once trimmed of surrounding white space.
 
-    Null unless the trimmed text is a plain decimal number, so 'NaN',
-    'Infinity', '4,5', exponents and words give null.
+    Null unless the trimmed text is a plain decimal number within a double's
+    range, so 'NaN', 'Infinity', '4,5', exponents and words give null.
     """
     c = _col(c)
-    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
+    number = c.try_cast("double")
+    return F.when(c.rlike(DECIMAL_PATTERN) & (F.abs(number) < float("inf")), number)
 
 
 def split_plain(c, sep: str) -> Column:

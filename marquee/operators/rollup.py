@@ -21,6 +21,11 @@ DEFAULT_INTERVALS = ("2008-03-02T11:00:00/2017-03-02T11:30:00",)
 DEFAULT_TOP_N = 1000
 
 
+def id_sketch(column: str) -> Column:
+    """A distinct-count sketch of ids.  A sketch skips empty text, so ids get a prefix; nulls stay out."""
+    return F.hll_sketch_agg(F.concat(F.lit("id:"), F.col(column)), HLL_LG_K)
+
+
 def minute_rollup(events: DataFrame) -> DataFrame:
     """Pre-aggregate timed events by minute, movie, title and user.
 
@@ -33,8 +38,8 @@ def minute_rollup(events: DataFrame) -> DataFrame:
         F.max("rating").alias("rating_max"),
         F.sum("rating").alias("rating_sum"),
         F.count("rating").alias("rating_count"),
-        F.hll_sketch_agg("user_id", HLL_LG_K).alias("users_hll"),
-        F.hll_sketch_agg("movie_id", HLL_LG_K).alias("movies_hll"),
+        id_sketch("user_id").alias("users_hll"),
+        id_sketch("movie_id").alias("movies_hll"),
     )
 
 
@@ -147,8 +152,8 @@ def hourly_series(events: DataFrame) -> DataFrame:
     return (events.groupBy(floor_hour("minute").alias("hour"))
             .agg(F.count(F.lit(1)).alias("views"),
                  F.coalesce(F.sum("rating"), F.lit(0.0)).alias("rating_sum"),
-                 estimate(F.hll_sketch_agg("user_id", HLL_LG_K)).alias("users"),
-                 estimate(F.hll_sketch_agg("movie_id", HLL_LG_K)).alias("movies")))
+                 estimate(id_sketch("user_id")).alias("users"),
+                 estimate(id_sketch("movie_id")).alias("movies")))
 
 
 def views_timeseries(rollup: DataFrame) -> DataFrame:

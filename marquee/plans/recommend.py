@@ -144,18 +144,21 @@ def recommendations(spark: SparkSession, profiles: DataFrame, catalog: DataFrame
     ensure_checkpoint_dir(spark)
     work_dir = work_dir or new_work_dir(spark, "recommend")
     model = M.fit_als(training)
-    model = M.restrict_items(model, C.candidate_movies(catalog).select("item"), work_dir)
+    model, twins = M.restrict_items(model, C.candidate_movies(catalog).select("item"), work_dir, k)
     targets = profiles.select("user_id", plain_int("user_id").alias("user")).where(F.col("user").isNotNull())
-    ranked = M.recommend_for_users(model, targets.select("user"), k)
+    ranked = M.recommend_for_users(model, twins, targets.select("user"), k)
     return (targets.join(ranked, "user")
             .join(movie_ids_by_item(catalog), "item")
             .select("user_id", "rank", "movie_id", F.col("score").cast("float").alias("score")))
 
 
 def refresh_recommendations(spark: SparkSession, base_dir: str, out_dir: str, month: str = None,
-                            k: int = M.TOP_K) -> DataFrame:
+                            k: int = M.TOP_K, user_cap: int = M.USER_CAP) -> DataFrame:
     """The recommender job: one fit, a recommendations table, and refreshed profiles.
 
+    The month's ratings train the model only for integer user ids below `user_cap`;
+    stored histories always do.
+
     Writes `out_dir`/recommendations/month=M (user_id, rank, movie_id, score)
     and `out_dir`/profiles/month=M, where every profile keeps its history and
     gets its new list as full catalog records, best first, or an empty list
@@ -169,7 +172,7 @@ def refresh_recommendations(spark: SparkSession, base_dir: str, out_dir: str, mo
         return spark.createDataFrame([], "user_id string, rank int, movie_id string, score float")
     profiles = read_table(spark, base_dir, "profile_state")
     catalog = read_table(spark, base_dir, "catalog_state")
-    recs = recommendations(spark, profiles, catalog, monthly_training(spark, base_dir, month), k, work_dir=out_dir)
+    recs = recommendations(spark, profiles, catalog, monthly_training(spark, base_dir, month, user_cap), k, work_dir=out_dir)
     table = posixpath.join(out_dir, "recommendations")
     write_partitions(recs.withColumn("month", F.lit(month)), table, ["month"])
     stored = spark.read.parquet(table).where(F.col("month") == month).drop("month")

@@ -11,7 +11,7 @@ WITH d AS (
     SELECT user_id, list({'movie_id': movie_id, 'rating': rating} ORDER BY seq) AS pairs FROM ok GROUP BY user_id
 )
 SELECT coalesce(p.user_id, n.user_id) AS user_id,
-       CASE WHEN n.pairs IS NULL THEN p.history
+       CASE WHEN n.pairs IS NULL THEN coalesce(p.history, CAST([] AS STRUCT(movie_id VARCHAR, rating DOUBLE)[]))
             ELSE list_concat(coalesce(p.history, CAST([] AS STRUCT(movie_id VARCHAR, rating DOUBLE)[])), n.pairs) END AS history,
        p.recommendations
 FROM profile_state p FULL JOIN new n ON p.user_id = n.user_id

@@ -40,8 +40,8 @@ def test_recommendation_laws(spark, tmp_dir):
     ratings = _planted(spark)
     model = M.fit_als(ratings, rank=4, max_iter=5)
     candidates = spark.range(0, 40, 2).select(F.col("id").cast("int").alias("item"))
-    model = M.restrict_items(model, candidates, os.path.join(tmp_dir, "model"))
-    recs = M.recommend_for_users(model, ratings.select("user").distinct(), k=5)
+    model, twins = M.restrict_items(model, candidates, os.path.join(tmp_dir, "model"))
+    recs = M.recommend_for_users(model, twins, ratings.select("user").distinct(), k=5)
     assert recs.select("user").distinct().count() == 60
     assert recs.join(candidates, "item", "left_anti").count() == 0
     assert recs.groupBy("user").agg(F.max("rank").alias("n"), F.count(F.lit(1)).alias("c"),
@@ -73,3 +73,11 @@ def test_model_queries_on_tables(spark, sf0001):
     assert single.select("user_id").distinct().count() <= 1
     ranks = [r["rank"] for r in single.orderBy("rank").collect()]
     assert ranks == list(range(1, len(ranks) + 1)) and len(ranks) <= 20
+
+
+def test_movies_rated_alike_rank_by_lower_item(spark, tmp_dir):
+    ratings = spark.range(10).crossJoin(spark.range(1, 81).withColumnRenamed("id", "i")).selectExpr(
+        "cast(id as int) user", "cast(i as int) item", "4.0 rating")
+    model, twins = M.restrict_items(M.fit_als(ratings, rank=2, max_iter=3), ratings.select("item"), tmp_dir, k=20)
+    recs = M.recommend_for_users(model, twins, ratings.select("user"), k=20).orderBy("user", "rank").collect()
+    assert [r["item"] for r in recs] == list(range(1, 21)) * 10
