@@ -203,7 +203,7 @@ def rarest_ngrams(blocks: int, percent: int):
 
 
 def block_links(percent: int):
-    """Links that connect all similar sets of a block part.
+    """Each connected set of a block part, tied to the smallest one it is connected with.
 
     Rows with `pivot` false are only compared with the others, not with each other.
     """
@@ -219,7 +219,7 @@ def block_links(percent: int):
         holders, first, last = owner[order], new, np.append(new[1:], len(order))
         start = np.cumsum(sizes) - sizes
         group = np.arange(len(rows))
-        links, ids, pivots = [], rows["set_id"].to_numpy(), rows["pivot"].to_numpy()
+        ids, pivots = rows["set_id"].to_numpy(), rows["pivot"].to_numpy()
         main = None
         for row in np.flatnonzero(pivots):
             if main is not None and group[row] == group[main]:
@@ -228,12 +228,14 @@ def block_links(percent: int):
             overlap = np.bincount(np.concatenate([holders[first[c]:last[c]] for c in columns]), minlength=len(rows))
             similar = 100 * overlap >= percent * (sizes + sizes[row] - overlap)
             for other in np.unique(group[similar]):
-                if other != group[row]:
-                    links.append((ids[row], ids[np.flatnonzero(similar & (group == other))[0]]))
-                    group[group == other] = group[row]
+                group[group == other] = group[row]
             if main is None and pivots.all():
                 main = row
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+        order = np.lexsort((ids, group))
+        first = runs(group[order])
+        lowest = np.repeat(ids[order][first], np.diff(first, append=len(order)))
+        tied = ids[order] != lowest
+        return pd.DataFrame({"a": ids[order][tied], "b": lowest[tied]})
 
     return run
 
@@ -256,9 +258,9 @@ def similar_sets(sets: DataFrame, percent: int, block_ngrams: int) -> DataFrame:
     columns = ["root", "part", "set_id", "grams", "pivot"]
     first = rows.where("parts = 1 or set_id != root").select(columns).unionByName(hub_rows.select(columns))
     links = stored(first.groupBy("root", "part").applyInPandas(block_links(percent), "a long, b long"), "similar")
-    groups = connected(links)
     if split.isEmpty():
-        return groups
+        return links.withColumnsRenamed({"a": "node", "b": "root"})
+    groups = connected(links)
     of = groups.select(F.col("node").alias("set_id"), F.col("root").alias("group"))
     known = split.join(of, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     hub_group = known.where("set_id = root").select("root", F.col("group").alias("hub_group"))
