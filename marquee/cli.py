@@ -5,7 +5,8 @@
 MODE is case-insensitive:
 
 * ``csv``        land bulk movie and rating CSV files and publish their ratings
-* ``daily``      run the daily job for DAY (yyyy/MM/dd, default yesterday UTC)
+* ``daily``      run the daily job for DAY (yyyy/MM/dd, default yesterday UTC) on what ``csv``
+                 and ``stream`` landed under --out; before anything is landed, on the tables in --input
 * ``replay``     replay the daily job from DAY to --last
 * ``recommend``  refresh every profile's top 20 for --month (default latest)
 * ``stream``     run the streaming ingestion until stopped
@@ -75,7 +76,9 @@ def main(argv=None):
                           _options(args.sink_option))
     elif args.mode == "daily":
         day = daily.parse_day_arg(args.day)
-        daily.daily_update(spark, day, daily.inputs_from_tables(spark, args.input, day),
+        landed = files.matching_paths(spark, posixpath.join(out, "{landing,stream}"))
+        inputs = daily.landed_inputs(spark, out, day) if landed else daily.inputs_from_tables(spark, args.input, day)
+        daily.daily_update(spark, day, inputs,
                            posixpath.join(out, "state"), posixpath.join(out, "archive"),
                            read_table(spark, args.input, "catalog_state"), read_table(spark, args.input, "profile_state"))
     elif args.mode == "replay":
@@ -92,10 +95,10 @@ def main(argv=None):
         catalog_root = posixpath.join(out, "state", "catalog")
 
         def current_catalog():
-            last = snapshots.snapshot_days(spark, catalog_root).agg(F.max("as_of").alias("d")).first()["d"]
-            if last is None:
+            days = snapshots.snapshot_days(spark, catalog_root)
+            if not days:
                 return read_table(spark, args.input, "catalog_state")
-            return spark.read.parquet(snapshots.snapshot_path(catalog_root, last))
+            return spark.read.parquet(snapshots.snapshot_path(catalog_root, days[-1]))
 
         if args.source_format == "kafka":
             source = _options(args.source_option)

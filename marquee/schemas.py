@@ -89,6 +89,9 @@ LANDED_RATINGS = T.StructType(
     + RATING_TEXT.fields
 )
 
+# Landed rows of the bulk movie files.
+LANDED_MOVIES = T.StructType([*LANDED_RATINGS.fields[:3], *(T.StructField(c, T.StringType()) for c in MOVIE_FIELDS)])
+
 MESSAGES = T.StructType([
     T.StructField("msg_partition", T.IntegerType()),
     T.StructField("msg_offset", T.LongType()),
@@ -96,6 +99,9 @@ MESSAGES = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+# Messages as the streams land them, by day of arrival.
+LANDED_MESSAGES = T.StructType([T.StructField("ingest_date", T.DateType()), *MESSAGES.fields])
+
 # The JSON rating event, with the field names the event topic carries.
 EVENT_JSON = T.StructType([
     T.StructField("idMovie", T.StringType()),

@@ -2,10 +2,13 @@
 
 Every write overwrites only the partitions it writes (dynamic partition
 overwrite), so rerunning a load or a day replaces its rows instead of
-adding them again, and other loads and days are never touched.
+adding them again, and other loads and days are never touched.  A
+partition that a rerun no longer has is overwritten with no rows.
 """
 
 import logging
+import posixpath
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,9 +40,45 @@ def write_partitions(df: DataFrame, root: str, partitions, fmt: str = "parquet",
      .partitionBy(*partitions).save(root))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, from folder listings alone; none when a parent is absent."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
+    return [status.getPath().toString() for status in found or []]
+
+
+def write_loads(df: DataFrame, root: str, partitions, loads, fmt: str = "parquet") -> None:
+    """Write `df` as all that the given loads have under `root`.
+
+    The last partition column is load_id.  Files of these loads that the write did not
+    replace belong to partitions the load no longer has; those are overwritten with no rows.
+    """
+    spark, wanted = df.sparkSession, set(loads)
+    pattern = posixpath.join(root, *(f"{p}=*" for p in partitions), "part-*")
+
+    def files_of_loads() -> set[str]:
+        return {f for f in matching_paths(spark, pattern)
+                if unquote(posixpath.basename(posixpath.dirname(f)).removeprefix("load_id=")) in wanted}
+
+    before = files_of_loads()
+    write_partitions(df, root, partitions, fmt)
+    for folder in sorted({posixpath.dirname(f) for f in before & files_of_loads()}):
+        clear_partition(df.drop(*partitions), folder, fmt)
+
+
+def clear_partition(like: DataFrame, folder: str, fmt: str = "parquet") -> None:
+    """Overwrite one partition folder with no rows, in the columns of `like`."""
+    like.sparkSession.createDataFrame([], like.schema).write.format(fmt).mode("overwrite").save(folder)
+
+
+def load_names(rows: DataFrame) -> list[str]:
+    """The names of the loads in a landing, a few for each call."""
+    return [r["load_id"] for r in rows.select("load_id").distinct().collect()]
+
+
 def land_by_day(rows: DataFrame, root: str) -> None:
-    """Land rows as Parquet partitioned by ingest_date and load_id."""
-    write_partitions(rows, root, LANDING_PARTITIONS)
+    """Land rows as Parquet partitioned by ingest_date and load_id; a rerun replaces all days of its loads."""
+    write_loads(rows, root, LANDING_PARTITIONS, load_names(rows))
 
 
 def read_landed(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -72,6 +111,12 @@ def archive_month(day_rows: DataFrame, root: str) -> None:
     write_partitions(day_rows.withColumn("month", month_key("ingest_date")), root, ARCHIVE_PARTITIONS)
 
 
+def clear_archived_day(day_rows: DataFrame, root: str, day) -> None:
+    """Empty the archive of a day that no longer has rows; `day_rows` gives the columns."""
+    for folder in matching_paths(day_rows.sparkSession, posixpath.join(root, "month=*", f"ingest_date={day}")):
+        clear_partition(day_rows.drop("ingest_date"), folder)
+
+
 def scan_month(spark: SparkSession, root: str, month: str, schema: T.StructType) -> DataFrame:
     """One month (yyyy-MM) of the archive; an absent month gives no rows."""
     full = T.StructType(list(schema.fields) + [T.StructField("month", T.StringType())])

@@ -5,8 +5,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from marquee.plans import backfill, daily
-from marquee.schemas import CATALOG, LANDED_RATINGS, PROFILE
+from marquee.plans import backfill, daily, landing
+from marquee.schemas import CATALOG, LANDED_RATINGS, MOVIE_FIELDS, PROFILE
 from marquee.sources import files, snapshots
 from marquee.sources.tables import read_table
 
@@ -79,6 +79,57 @@ def test_command_line_daily(spark, sf0001, tmp_dir):
     assert spark.read.parquet(os.path.join(tmp_dir, "archive")).where("month = '2024-10'").count() > 0
 
 
+def test_corrected_load_leaves_nothing_old(spark, tmp_dir):
+    # Made-up ratings: the corrected load has one day less and no bad row.
+    rows = "seq long, ingest_date date, load_id string, user_id string, movie_id string, rating string, rated_at string"
+    days = [datetime.date(2025, 1, 5), datetime.date(2025, 1, 6)]
+    catalog = spark.createDataFrame([("5", "Five")], "movie_id string, title string")
+    films = spark.createDataFrame([(1, days[0], "a b:1", "5")], "seq long, ingest_date date, load_id string, movie_id string")
+    first = [(1, days[0], "a b:1", "1", "5", "bad", "10"), (2, days[0], "a b:1", "1", "5", "4", "10"), (3, days[1], "a b:1", "2", "5", "3", "11")]
+    other = [(9, days[1], "b", "2", "5", "2", "12"), (10, days[1], "b", "2", "5", "x", "12")]
+    landing.bulk_load(spark, films, spark.createDataFrame(first + other, rows), catalog, tmp_dir)
+    events = landing.bulk_load(spark, films, spark.createDataFrame(first[1:2], rows), catalog, tmp_dir)
+    assert [r["seq"] for r in events.collect()] == [2]
+
+    def seqs(df):
+        return sorted(r[0] for r in df.collect())
+
+    assert seqs(files.read_landed(spark, os.path.join(tmp_dir, "ratings"), LANDED_RATINGS).select("seq")) == [2, 9, 10]
+    assert seqs(spark.read.parquet(os.path.join(tmp_dir, "rejects", "ratings")).select("ref")) == ["10"]
+    assert seqs(spark.read.json(os.path.join(tmp_dir, "events")).select("seq")) == [2, 9]
+
+
+def test_daily_reads_what_was_landed(spark, sf0001, tmp_dir):
+    from marquee import cli
+
+    # Made-up movie and ratings.
+    movie = {c: "" for c in MOVIE_FIELDS} | {"movie_id": "900000001", "title": "Landed"}
+    movies, ratings = os.path.join(tmp_dir, "m.csv"), os.path.join(tmp_dir, "r.csv")
+    for path, lines in ((movies, [",".join(movie), ",".join(movie.values())]),
+                        (ratings, ["user_id,movie_id,rating,rated_at", "77,900000001,4.0,1736035200", "77,900000001,2.0,1736035201"])):
+        with open(path, "w") as f:
+            f.write("\n".join(lines) + "\n")
+    out = os.path.join(tmp_dir, "out")
+    paths = ["--input", sf0001, "--out", out]
+    assert cli.main(["csv", "2025/01/05", "--movies-csv", movies, "--ratings-csv", ratings, *paths]) == 0
+    assert cli.main(["stream", "--once", *paths]) == 0
+    assert cli.main(["daily", "2025/01/05", *paths]) == 0
+    catalog_root = os.path.join(out, "state", "catalog")
+    row = snapshots.read_snapshot(spark, catalog_root, "2025-01-05", CATALOG).where("movie_id = '900000001'").first()
+    assert (row["title"], row["rating_count"], row["rating_sum"]) == ("Landed", 2, 6.0)
+    streamed = str(spark.read.parquet(os.path.join(out, "stream", "messages", "ratings")).agg(F.max("ingest_date")).first()[0])
+    assert cli.main(["daily", streamed, *paths]) == 0
+    archive = spark.read.parquet(os.path.join(out, "archive"))
+    assert archive.where(F.col("ingest_date") == streamed).count() > 0
+    # The bulk day is corrected to have no ratings and no movies.
+    for name in ("movies", "ratings"):
+        for folder in files.matching_paths(spark, os.path.join(out, "landing", name, "ingest_date=2025-01-05", "*")):
+            files.clear_partition(spark.createDataFrame([], "seq long"), folder)
+    assert cli.main(["daily", "2025/01/05", *paths]) == 0
+    assert snapshots.read_snapshot(spark, catalog_root, "2025-01-05", CATALOG).where("movie_id = '900000001'").isEmpty()
+    assert spark.read.parquet(os.path.join(out, "archive")).where("ingest_date = '2025-01-05'").isEmpty()
+
+
 def test_command_line_stream_once(spark, sf0001, tmp_dir):
     from marquee import cli
 
