@@ -55,7 +55,9 @@ class TextEncoder:
         return np.fromiter(chain.from_iterable(ids), np.uint32, int(count.sum())), count
 
     def learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        ids, count = self.encode_whole(pieces)
+        # One call for all pieces, each a word of its own: cheaper than a result object for each.
+        found = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        ids, count = np.array(found.ids, np.uint32), np.bincount(np.array(found.word_ids, np.int64), minlength=len(pieces))
         while self.used + len(ids) > len(self.values):
             self.values = np.concatenate([self.values, np.empty_like(self.values)])
         self.values[self.used:self.used + len(ids)] = ids
