@@ -8,7 +8,8 @@ MODE is case-insensitive:
 * ``daily``      run the daily job for DAY (yyyy/MM/dd, default yesterday UTC) on what ``csv``
                  and ``stream`` landed under --out; before anything is landed, on the tables in --input
 * ``replay``     replay the daily job from DAY to --last
-* ``recommend``  refresh every profile's top 20 for --month (default latest)
+* ``recommend``  refresh every profile's top 20 for --month (default latest) from the archive and the
+                 latest snapshots under --out; before the first daily run, from the tables in --input
 * ``stream``     run the streaming ingestion until stopped
 """
 
@@ -86,7 +87,10 @@ def main(argv=None):
         backfill.replay_tables(spark, args.input, first, last, posixpath.join(out, "state"),
                                posixpath.join(out, "archive"))
     elif args.mode == "recommend":
-        rec.refresh_recommendations(spark, args.input, out, month=args.month, user_cap=args.user_cap)
+        if snapshots.snapshot_days(spark, posixpath.join(out, "state", "profiles")):
+            rec.refresh_live_recommendations(spark, out, month=args.month, user_cap=args.user_cap)
+        else:
+            rec.refresh_recommendations(spark, args.input, out, month=args.month, user_cap=args.user_cap)
     elif args.mode == "stream":
         from marquee.plans.streams import topic_stream
         from marquee.streaming import jobs

@@ -13,6 +13,8 @@ from marquee.operators import profiles as U
 from marquee.operators import recommend as M
 from marquee.operators.parsing import cap_users, type_ratings
 from marquee.session import ensure_checkpoint_dir, new_work_dir
+from marquee.schemas import CATALOG, LANDED_RATINGS, PROFILE
+from marquee.sources import files, snapshots
 from marquee.sources.files import write_partitions
 from marquee.sources.tables import read_table
 
@@ -139,12 +141,11 @@ def movie_ids_by_item(catalog: DataFrame) -> DataFrame:
 
 
 def recommendations(spark: SparkSession, profiles: DataFrame, catalog: DataFrame, training: DataFrame,
-                    k: int = M.TOP_K, work_dir: str = None) -> DataFrame:
+                    k: int = M.TOP_K) -> DataFrame:
     """(user_id, rank, movie_id, score) for every profile with an integer id, from one fit."""
     ensure_checkpoint_dir(spark)
-    work_dir = work_dir or new_work_dir(spark, "recommend")
     model = M.fit_als(training)
-    model, twins = M.restrict_items(model, C.candidate_movies(catalog).select("item"), work_dir, k)
+    model, twins = M.restrict_items(model, C.candidate_movies(catalog).select("item"), new_work_dir(spark, "recommend"), k)
     targets = profiles.select("user_id", plain_int("user_id").alias("user")).where(F.col("user").isNotNull())
     ranked = M.recommend_for_users(model, twins, targets.select("user"), k)
     return (targets.join(ranked, "user")
@@ -152,6 +153,13 @@ def recommendations(spark: SparkSession, profiles: DataFrame, catalog: DataFrame
             .select("user_id", "rank", "movie_id", F.col("score").cast("float").alias("score")))
 
 
+def store_recommendations(recs: DataFrame, out_dir: str, month: str) -> DataFrame:
+    """Write a month's recommendations table under `out_dir`, replacing an earlier run, and read it back."""
+    table = posixpath.join(out_dir, "recommendations")
+    write_partitions(recs.withColumn("month", F.lit(month)), table, ["month"])
+    return recs.sparkSession.read.parquet(table).where(F.col("month") == month).drop("month")
+
+
 def refresh_recommendations(spark: SparkSession, base_dir: str, out_dir: str, month: str = None,
                             k: int = M.TOP_K, user_cap: int = M.USER_CAP) -> DataFrame:
     """The recommender job: one fit, a recommendations table, and refreshed profiles.
@@ -172,16 +180,41 @@ def refresh_recommendations(spark: SparkSession, base_dir: str, out_dir: str, mo
         return spark.createDataFrame([], "user_id string, rank int, movie_id string, score float")
     profiles = read_table(spark, base_dir, "profile_state")
     catalog = read_table(spark, base_dir, "catalog_state")
-    recs = recommendations(spark, profiles, catalog, monthly_training(spark, base_dir, month, user_cap), k, work_dir=out_dir)
-    table = posixpath.join(out_dir, "recommendations")
-    write_partitions(recs.withColumn("month", F.lit(month)), table, ["month"])
-    stored = spark.read.parquet(table).where(F.col("month") == month).drop("month")
+    stored = store_recommendations(
+        recommendations(spark, profiles, catalog, monthly_training(spark, base_dir, month, user_cap), k), out_dir, month)
     lists = U.hydrate_recommendations(stored.select("user_id", "rank", "movie_id"), catalog)
     refreshed = U.attach_recommendations(profiles, lists).withColumn("month", F.lit(month))
     write_partitions(refreshed, posixpath.join(out_dir, "profiles"), ["month"])
     return stored
 
 
+def refresh_live_recommendations(spark: SparkSession, out_dir: str, month: str = None, k: int = M.TOP_K,
+                                 user_cap: int = M.USER_CAP) -> DataFrame:
+    """The recommender job on what the daily job keeps under `out_dir`.
+
+    One model is fitted on the latest profile snapshot's histories and a month of the
+    ratings archive (by default the latest with rows; integer user ids below `user_cap`).
+    Writes the month's recommendations table and, for the day of that snapshot, every
+    profile's new list, which the next daily run attaches to the profiles.  A month
+    without archived ratings recommends nothing.  Returns the recommendations table.
+    """
+    state, archive = posixpath.join(out_dir, "state"), posixpath.join(out_dir, "archive")
+    day = snapshots.snapshot_days(spark, posixpath.join(state, "profiles"))[-1]
+    month = month or spark.read.parquet(archive).agg(F.max("month")).first()[0]
+    rated = type_ratings(files.scan_month(spark, archive, month, LANDED_RATINGS).select("user_id", "movie_id", "rating"))
+    if rated.isEmpty():
+        log.warning("no ratings archived for %s; nothing recommended", month)
+        return spark.createDataFrame([], "user_id string, rank int, movie_id string, score float")
+    profiles = snapshots.read_snapshot(spark, posixpath.join(state, "profiles"), day, PROFILE)
+    catalog = snapshots.read_snapshot(spark, posixpath.join(state, "catalog"), day, CATALOG)
+    part = M.train_test_split(cap_users(rated, user_cap)).where(F.col("part") == "train")
+    stored = store_recommendations(
+        recommendations(spark, profiles, catalog, M.training_set(history_rows(profiles), part), k), out_dir, month)
+    lists = U.attach_recommendations(profiles, U.hydrate_recommendations(stored.select("user_id", "rank", "movie_id"), catalog))
+    snapshots.write_snapshot(lists.select("user_id", "recommendations"), posixpath.join(state, "recommendations"), day)
+    return stored
+
+
 def recommend_query(spark: SparkSession, base_dir: str, month: str = None, k: int = M.TOP_K) -> DataFrame:
     """Every profile's k best catalog movies from one ALS fit on the month's training rows."""
     return refresh_recommendations(spark, base_dir, new_work_dir(spark, "recommend"), month, k)

@@ -130,6 +130,44 @@ def test_daily_reads_what_was_landed(spark, sf0001, tmp_dir):
     assert spark.read.parquet(os.path.join(out, "archive")).where("ingest_date = '2025-01-05'").isEmpty()
 
 
+def test_recommendations_reach_the_next_profiles(spark, sf0001, tmp_dir):
+    from marquee import cli
+
+    paths = ["--input", sf0001, "--out", tmp_dir]
+    profile_root = os.path.join(tmp_dir, "state", "profiles")
+    assert cli.main(["stream", "--once", *paths]) == 0
+    landed = spark.read.parquet(os.path.join(tmp_dir, "stream", "messages", "ratings")).select("ingest_date").distinct()
+    first = min(r[0] for r in landed.collect())
+    assert cli.main(["daily", str(first), *paths]) == 0
+    assert cli.main(["recommend", *paths]) == 0
+    recs = spark.read.parquet(os.path.join(tmp_dir, "recommendations"))
+    assert [r[0] for r in recs.select("month").distinct().collect()] == [first.strftime("%Y-%m")]
+    # Made-up ratings of the day after, one by a new user.
+    after, ratings = first + datetime.timedelta(days=1), os.path.join(tmp_dir, "r.csv")
+    with open(ratings, "w") as f:
+        f.write("user_id,movie_id,rating,rated_at\n987654321,11,4.0,1736035200\n")
+    movies = os.path.join(tmp_dir, "m.csv")
+    with open(movies, "w") as f:
+        f.write(",".join(MOVIE_FIELDS) + "\n")
+    assert cli.main(["csv", str(after), "--movies-csv", movies, "--ratings-csv", ratings, *paths]) == 0
+    assert cli.main(["daily", str(after), *paths]) == 0
+    old = {r["user_id"]: r for r in snapshots.read_snapshot(spark, profile_root, first, PROFILE).collect()}
+    new = {r["user_id"]: r for r in snapshots.read_snapshot(spark, profile_root, after, PROFILE).collect()}
+    wanted = {}
+    for r in recs.orderBy("user_id", "rank").collect():
+        wanted.setdefault(r["user_id"], []).append(r["movie_id"])
+    assert wanted and new.keys() >= old.keys() | {"987654321"}
+    for user, row in old.items():
+        assert [m["movie_id"] for m in new[user]["recommendations"]] == wanted.get(user, [])
+        assert (new[user]["history"] or [])[:len(row["history"] or [])] == (row["history"] or [])
+    assert all(new[user]["recommendations"] is None for user in new.keys() - old.keys())
+    # A replay over the day of the refresh keeps its lists too.
+    backfill.replay_tables(spark, sf0001, first, after, os.path.join(tmp_dir, "state"), os.path.join(tmp_dir, "replayed"))
+    again = snapshots.read_snapshot(spark, profile_root, after, PROFILE).where(F.size("recommendations") > 0)
+    assert {r["user_id"] for r in again.collect()} >= wanted.keys()
+    assert cli.main(["recommend", "--month", "1999-01", *paths]) == 0
+
+
 def test_command_line_stream_once(spark, sf0001, tmp_dir):
     from marquee import cli
 
