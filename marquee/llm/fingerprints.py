@@ -1,13 +1,14 @@
 """Fingerprint documents so that two versions show which paragraphs differ.
 
-A fingerprint is an invertible Bloom lookup table of the digests of a text's paragraphs:
+A fingerprint is an invertible Bloom lookup table of the digests of a text's paragraphs and words:
 each digest is added to three cells, which keep a count, a sum of digests and a sum of
 check values.  Subtracting the tables of two versions cancels what they share.  Cells with a
 single digest left give it away; taking it out of its other cells frees more, until all
 differing digests are known.  If some stay entangled, larger tables are compared.
 
-A paragraph here is a line, or a sentence of it.  A text with few paragraphs adds its
-single words, so that short texts can be compared too.
+A paragraph here is a line, or a sentence of it.  Every text adds its single words too,
+so that a paragraph with one changed word still counts as mostly the same, and texts of
+any two sizes can be compared.
 """
 
 import base64
@@ -23,16 +24,16 @@ from pyspark.sql import functions as F
 from marquee.llm.tables import shuffle_width, table
 from marquee.llm.words import BYTE_VALUE, CHUNK_BYTES, IN_WORD, mix, powers, text_bytes, word_hashes
 
-FEW_PARAGRAPHS = 8
 CELL = np.dtype([("count", "<i4"), ("digest", "<u8"), ("check", "<u4")])
 PLACES = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 CHECK = np.uint64(0xD6E8FEB86659FD93)
 SENTENCE_END = np.isin(np.arange(256), list(b".!?"))
-ROWS = 1000
+#: Texts described at a time; their tables should fit a processor's cache.
+ROWS = 100
 
 
-def paragraph_digests(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A digest for each paragraph of each text, and the text it belongs to; repeats within a text differ."""
+def piece_digests(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A digest for each paragraph and each word of each text, and the text it belongs to; repeats within a text differ."""
     column = pa.array(texts, pa.string())
     data, offsets = text_bytes(column)
     filled = offsets[:-1] < offsets[1:]
@@ -47,10 +48,9 @@ def paragraph_digests(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     np.cumsum(BYTE_VALUE[data] * up[:len(data)], out=sums[1:])
     digests = mix((sums[end] - sums[start]) * down[start])
     owner = np.searchsorted(offsets[1:], start, "right")
-    few = np.flatnonzero(np.bincount(owner, minlength=len(texts)) < FEW_PARAGRAPHS)
-    words, starts = word_hashes(column.take(pa.array(few, pa.int64())))
+    words, starts = word_hashes(column)
     digests = np.concatenate([digests, mix(words + CHECK)])
-    owner = np.concatenate([owner, np.repeat(few, np.diff(starts))])
+    owner = np.concatenate([owner, np.repeat(np.arange(len(texts)), np.diff(starts))])
     order = np.lexsort((digests, owner))
     digests, owner = digests[order], owner[order]
     new = np.ones(len(digests), bool)
@@ -74,22 +74,27 @@ class Tables:
         self.digest = np.zeros(self.start[-1], np.uint64)
         self.check = np.zeros(self.start[-1], np.uint64)
 
-    def add(self, digests: np.ndarray, owner: np.ndarray, sign: np.ndarray | int) -> None:
+    def add(self, digests: np.ndarray, owner: np.ndarray, sign: np.ndarray | int) -> np.ndarray:
+        """Add digests to the tables of their texts; returns the cells that changed."""
         sign = np.broadcast_to(np.asarray(sign, np.int64), digests.shape)
         factor = sign.astype(np.uint64)
         check = mix(digests ^ CHECK)
         mask = (np.uint64(1) << self.bits[owner].astype(np.uint64)) - np.uint64(1)
+        changed = []
         for part, place in enumerate(PLACES):
             cell = self.start[owner] + (part << self.bits[owner]) + (mix(digests * place) & mask).astype(np.int64)
             np.add.at(self.count, cell, sign)
             np.add.at(self.digest, cell, digests * factor)
             np.add.at(self.check, cell, check * factor)
+            changed.append(cell)
+        return np.concatenate(changed)
 
     def peel(self) -> tuple[np.ndarray, np.ndarray]:
         """How many digests could be taken out of each table, and which tables are empty then."""
         found = np.zeros(len(self.bits), np.int64)
+        cells = np.arange(len(self.count))
         while True:
-            single = np.flatnonzero(np.abs(self.count) == 1)
+            single = cells[np.abs(self.count[cells]) == 1]
             sign = self.count[single]
             digests = self.digest[single] * sign.astype(np.uint64)
             pure = self.check[single] == mix(digests ^ CHECK) * sign.astype(np.uint64)
@@ -99,7 +104,7 @@ class Tables:
                 return found, left == 0
             owner = np.searchsorted(self.start, single, "right") - 1
             _, once = np.unique(digests ^ mix(owner.astype(np.uint64)), return_index=True)
-            self.add(digests[once], owner[once], -sign[once])
+            cells = self.add(digests[once], owner[once], -sign[once])
             found += np.bincount(owner[once], minlength=len(found))
 
     def strings(self) -> list[str]:
@@ -110,7 +115,7 @@ class Tables:
 
 
 def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], n: int) -> np.ndarray:
-    """Shared paragraphs as a share of all paragraphs of two versions, for n pairs of texts; 1 if both are empty."""
+    """Shared paragraphs and words as a share of all those of two versions, for n pairs of texts; 1 if both are empty."""
     sizes = np.stack([np.bincount(x[1], minlength=n) for x in (a, b)])
     bits, differing = part_bits(sizes.max(0)), np.zeros(n, np.int64)
     left = np.arange(n)
@@ -149,7 +154,7 @@ def versions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def describe(ids: list[int], texts: list[str], following: list[str]) -> pa.RecordBatch:
     n = len(texts)
     edited = [t[:len(t) - len(t) // 2] + f[:len(t) // 2] for t, f in zip(texts, following, strict=True)]
-    own, changed, after = (paragraph_digests(x) for x in (texts, edited, following))
+    own, changed, after = (piece_digests(x) for x in (texts, edited, following))
     prints = []
     for digests, owner in (own, changed):
         tables = Tables(part_bits(np.bincount(owner, minlength=n)))

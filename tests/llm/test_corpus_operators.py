@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -155,6 +156,12 @@ def test_neighbours_reach_recall(spark):
     assert len(got) == 600 and hits >= 540
 
 
+def shared_pieces(a, b):
+    """Paragraphs and words of both texts as a share of those of either, repeats counted."""
+    a, b = (Counter(x for x in re.split(r"(?<=\n)|(?<=[.!?])(?=\s)", t) if x) + Counter(("word", w) for w in t.split()) for t in (a, b))
+    return (a & b).total() / (a | b).total() if a or b else 1
+
+
 def test_fingerprints_recover_differences(docs, none):
     rows = sorted(((r[0], r[1] or "") for r in made_up_rows()))
     got = {r["doc_id"]: r for r in fingerprints.compare_with_next(docs).collect()}
@@ -162,12 +169,27 @@ def test_fingerprints_recover_differences(docs, none):
         half = len(text) // 2
         edited = text[:len(text) - half] + following[:half]
         if sum(r[0] == doc_id for r in rows) == 1:
-            own, other = (set(fingerprints.paragraph_digests([t])[0].tolist()) for t in (text, edited))
             assert got[doc_id]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
-            assert got[doc_id]["near_edited"] == pytest.approx(len(own & other) / len(own | other) if own | other else 1)
+            assert got[doc_id]["near_edited"] == pytest.approx(shared_pieces(text, edited))
     assert fingerprints.compare_with_next(none).count() == 0
 
 
+def test_likeness_does_not_jump_with_the_number_of_paragraphs(spark):
+    """Documents of 5 to 11 sentences, next to documents of 1 or 20, so that edits change how many there are."""
+    rng = random.Random(5)
+
+    def text(n):
+        return " ".join(" ".join(f"w{rng.randrange(4000)}" for _ in range(8)) + "." for _ in range(n))
+
+    texts = [text(n) for size in range(5, 12) for n in (size, 1, size, 20)]
+    got = fingerprints.compare_with_next(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for r in got:
+        own, following = texts[r["doc_id"]], texts[(r["doc_id"] + 1) % len(texts)]
+        edited = own[:len(own) - len(own) // 2] + following[:len(own) // 2]
+        assert r["near_edited"] == pytest.approx(shared_pieces(own, edited)) and r["near_edited"] > r["near_next"]
+        assert r["near_next"] == pytest.approx(shared_pieces(own, following))
+
+
 @pytest.mark.parametrize(("module", "label"), [(toxicity, "toxic"), (quality, "quality")])
 def test_held_out_accuracy(spark, sf001, module, label):
     scores = {toxicity: toxicity.toxicity_of_documents, quality: quality.quality_of_documents}[module](spark, sf001)
