@@ -16,9 +16,10 @@ import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.tables import shuffle_width, table
@@ -32,17 +33,25 @@ SENTENCE_END = np.isin(np.arange(256), list(b".!?"))
 ROWS = 100
 
 
-def piece_digests(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A digest for each paragraph and each word of each text, and the text it belongs to; repeats within a text differ."""
-    column = pa.array(texts, pa.string())
-    data, offsets = text_bytes(column)
+def paragraphs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each paragraph of the texts starts and ends in their bytes."""
     filled = offsets[:-1] < offsets[1:]
     begins = np.zeros(len(data), bool)
     begins[1:] = data[:-1] == 0x0A
     begins[1:] |= SENTENCE_END[data[:-1]] & ~IN_WORD[data[1:]]
     begins[offsets[:-1][filled]] = True
     start = np.flatnonzero(begins)
-    end = np.append(start[1:], len(data))
+    return start, np.append(start[1:], len(data))
+
+
+def piece_digests(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A digest for each paragraph and each word of each text, the text it belongs to, and its place.
+
+    Repeats within a text differ.  Places count the paragraphs of all texts, then their words.
+    """
+    column = pa.array(texts, pa.string())
+    data, offsets = text_bytes(column)
+    start, end = paragraphs(data, offsets)
     up, down = powers(max(CHUNK_BYTES, 1 << len(data).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_VALUE[data] * up[:len(data)], out=sums[1:])
@@ -56,7 +65,7 @@ def piece_digests(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     new = np.ones(len(digests), bool)
     new[1:] = (digests[1:] != digests[:-1]) | (owner[1:] != owner[:-1])
     repeat = np.arange(len(digests)) - np.maximum.accumulate(np.where(new, np.arange(len(digests)), 0))
-    return mix(digests + repeat.astype(np.uint64) * CHECK), owner
+    return mix(digests + repeat.astype(np.uint64) * CHECK), owner, order
 
 
 def part_bits(n: np.ndarray) -> np.ndarray:
@@ -73,6 +82,49 @@ class Tables:
         self.count = np.zeros(self.start[-1], np.int64)
         self.digest = np.zeros(self.start[-1], np.uint64)
         self.check = np.zeros(self.start[-1], np.uint64)
+        self.check_mask = np.uint64(0xFFFFFFFFFFFFFFFF)
+
+    @classmethod
+    def of(cls, pieces: tuple[np.ndarray, ...], n: int) -> "Tables":
+        """The tables of n texts, from their pieces."""
+        tables = cls(part_bits(np.bincount(pieces[1], minlength=n)))
+        tables.add(*pieces[:2], 1)
+        return tables
+
+    @classmethod
+    def between(cls, a: tuple[np.ndarray, ...], b: tuple[np.ndarray, ...], bits: np.ndarray, texts: np.ndarray) -> "Tables":
+        """Tables of a minus those of b for some of the texts; `bits` has one entry for every text."""
+        place = np.full(len(bits), -1)
+        place[texts] = np.arange(len(texts))
+        tables = cls(bits[texts])
+        for (digests, owner, _), sign in ((a, 1), (b, -1)):
+            here = place[owner] >= 0
+            tables.add(digests[here], place[owner[here]], sign)
+        return tables
+
+    @classmethod
+    def read(cls, strings: list[str | None]) -> "Tables":
+        """The tables that `strings` wrote, which keeps half of each check value; null is an empty text."""
+        cells = [np.frombuffer(base64.b64decode(s), CELL) if s else np.zeros(6, CELL) for s in strings]
+        tables = cls(np.array([(len(c) // 3).bit_length() - 1 for c in cells], np.int64))
+        every = np.concatenate([np.empty(0, CELL), *cells])
+        tables.count, tables.digest, tables.check = every["count"].astype(np.int64), every["digest"].copy(), every["check"].astype(np.uint64)
+        tables.check_mask = np.uint64(0xFFFFFFFF)
+        return tables
+
+    def minus(self, other: "Tables") -> "Tables":
+        """What is left when each text's other table is taken away; the larger of the two is folded to the smaller one's size."""
+        left = Tables(np.minimum(self.bits, other.bits))
+        left.check_mask = self.check_mask & other.check_mask
+        for tables, sign in ((self, 1), (other, -1)):
+            for i, (bits, small) in enumerate(zip(tables.bits.tolist(), left.bits.tolist(), strict=True)):
+                for name in ("count", "digest", "check"):
+                    cells = getattr(tables, name)[tables.start[i]:tables.start[i + 1]]
+                    if bits > small:
+                        cells = cells.reshape(3, -1, 1 << small).sum(1).ravel()
+                    into = getattr(left, name)[left.start[i]:left.start[i + 1]]
+                    (np.add if sign > 0 else np.subtract)(into, cells, out=into)
+        return left
 
     def add(self, digests: np.ndarray, owner: np.ndarray, sign: np.ndarray | int) -> np.ndarray:
         """Add digests to the tables of their texts; returns the cells that changed."""
@@ -89,23 +141,24 @@ class Tables:
             changed.append(cell)
         return np.concatenate(changed)
 
-    def peel(self) -> tuple[np.ndarray, np.ndarray]:
-        """How many digests could be taken out of each table, and which tables are empty then."""
-        found = np.zeros(len(self.bits), np.int64)
+    def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The digests that could be taken out, their texts and signs, and which tables are empty then."""
+        found = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))]
         cells = np.arange(len(self.count))
         while True:
             single = cells[np.abs(self.count[cells]) == 1]
             sign = self.count[single]
             digests = self.digest[single] * sign.astype(np.uint64)
-            pure = self.check[single] == mix(digests ^ CHECK) * sign.astype(np.uint64)
+            pure = (self.check[single] - mix(digests ^ CHECK) * sign.astype(np.uint64)) & self.check_mask == 0
             single, sign, digests = single[pure], sign[pure], digests[pure]
             if not len(single):
-                left = np.add.reduceat((self.count != 0) | (self.digest != 0), self.start[:-1]) if len(found) else found
-                return found, left == 0
+                filled = (self.count != 0) | (self.digest != 0)
+                left = np.add.reduceat(filled, self.start[:-1], dtype=np.int64) if len(self.bits) else self.bits
+                return *(np.concatenate(x) for x in zip(*found, strict=True)), left == 0
             owner = np.searchsorted(self.start, single, "right") - 1
             _, once = np.unique(digests ^ mix(owner.astype(np.uint64)), return_index=True)
             cells = self.add(digests[once], owner[once], -sign[once])
-            found += np.bincount(owner[once], minlength=len(found))
+            found.append((digests[once], owner[once], sign[once]))
 
     def strings(self) -> list[str]:
         cells = np.empty(len(self.count), CELL)
@@ -114,26 +167,91 @@ class Tables:
         return [base64.b64encode(data[CELL.itemsize * a:CELL.itemsize * b]).decode() for a, b in zip(self.start, self.start[1:])]
 
 
-def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], n: int) -> np.ndarray:
-    """Shared paragraphs and words as a share of all those of two versions, for n pairs of texts; 1 if both are empty."""
-    sizes = np.stack([np.bincount(x[1], minlength=n) for x in (a, b)])
-    bits, differing = part_bits(sizes.max(0)), np.zeros(n, np.int64)
-    left = np.arange(n)
-    while len(left):
-        place = np.full(n, -1)
-        place[left] = np.arange(len(left))
-        tables = Tables(bits[left])
-        for (digests, owner), sign in ((a, 1), (b, -1)):
-            here = place[owner] >= 0
-            tables.add(digests[here], place[owner[here]], sign)
-        found, done = tables.peel()
-        differing[left[done]] = found[done]
+def differences(a: tuple[np.ndarray, ...], b: tuple[np.ndarray, ...], tables: Tables) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The digests that one of two versions has alone, their texts, and their side: 1 for version a, -1 for b.
+
+    `tables` are those of a minus those of b.  Texts whose differences do not fit get larger ones.
+    """
+    found, bits, left = [], tables.bits.copy(), np.arange(len(tables.bits))
+    while True:
+        digests, owner, side, done = tables.peel()
+        whole = done[owner]
+        found.append((digests[whole], left[owner[whole]], side[whole]))
         left = left[~done]
+        if not len(left):
+            return tuple(np.concatenate(x) for x in zip(*found, strict=True))
         bits[left] += 1
-    every = sizes.sum(0)
+        tables = Tables.between(a, b, bits, left)
+
+
+def likeness(a: tuple[np.ndarray, ...], b: tuple[np.ndarray, ...], differing: np.ndarray, n: int) -> np.ndarray:
+    """Shared paragraphs and words as a share of all those of two versions, for n pairs of texts; 1 if both are empty.
+
+    `differing` has the text of each difference.
+    """
+    every, differing = (np.bincount(x, minlength=n) for x in (np.concatenate([a[1], b[1]]), differing))
     return np.where(every > 0, (every - differing) / np.maximum(every + differing, 1), 1.0)
 
 
+def compare_texts(before: list[str], after: list[str]) -> pd.DataFrame:
+    """Fingerprints of two versions of each text, their likeness, and the paragraphs that only one of them has."""
+    n = len(before)
+    pieces = [piece_digests(x) for x in (before, after)]
+    tables = [Tables.of(x, n) for x in pieces]
+    digests, owner, side = differences(*pieces, tables[0].minus(tables[1]))
+    own = []
+    for texts, (all_digests, all_owner, place), sign in zip((before, after), pieces, (1, -1), strict=True):
+        data, offsets = text_bytes(pa.array(texts, pa.string()))
+        start, end = paragraphs(data, offsets)
+        alone = np.isin(all_digests ^ mix(all_owner.astype(np.uint64)), (digests ^ mix(owner.astype(np.uint64)))[side == sign])
+        own.append([[] for _ in texts])
+        for i in np.sort(place[alone & (place < len(start))]):
+            own[-1][np.searchsorted(offsets[1:], start[i], "right")].append(data[start[i]:end[i]].tobytes().decode())
+    return pd.DataFrame({"fingerprint_before": tables[0].strings(), "fingerprint_after": tables[1].strings(),
+                         "likeness": likeness(*pieces, owner, n), "removed": own[0], "added": own[1]})
+
+
+def compare_stored(before: list[str | None], after: list[str | None]) -> pd.DataFrame:
+    """The digests that only one of two stored fingerprints has, and whether these are all."""
+    digests, owner, side, done = Tables.read(before).minus(Tables.read(after)).peel()
+    own = {}
+    for name, sign in (("only_before", 1), ("only_after", -1)):
+        mine = np.flatnonzero(side == sign)
+        mine = mine[np.argsort(owner[mine], kind="stable")]
+        own[name] = np.split(digests[mine].view(np.int64), np.searchsorted(owner[mine], np.arange(1, len(done))))
+    return pd.DataFrame(own | {"complete": done})
+
+
+def in_slices(compare, before: pd.Series, after: pd.Series) -> pd.DataFrame:
+    before, after = (x.astype(object).where(x.notna(), "").tolist() for x in (before, after))
+    return pd.concat([compare(before[i:i + ROWS], after[i:i + ROWS]) for i in range(0, max(len(before), 1), ROWS)], ignore_index=True)
+
+
+def version_differences(before: Column | str, after: Column | str) -> Column:
+    """Compare two text columns: fingerprint_before, fingerprint_after, likeness, and the paragraphs `removed` and `added`.
+
+    Null text is empty text.  Paragraphs keep their order, and of repeated ones the last are the extra ones.
+    """
+    @F.pandas_udf("fingerprint_before string, fingerprint_after string, likeness double, removed array<string>, added array<string>")
+    def compared(a: pd.Series, b: pd.Series) -> pd.DataFrame:
+        return in_slices(compare_texts, a, b)
+
+    return compared(before, after)
+
+
+def fingerprint_differences(before: Column | str, after: Column | str) -> Column:
+    """Compare two columns of stored fingerprints without their texts: only_before, only_after and complete.
+
+    The first two are the digests of paragraphs and words that one version has alone.  `complete` is false
+    if there are more than the smaller table can tell apart; then some are missing, and the texts must be compared.
+    """
+    @F.pandas_udf("only_before array<long>, only_after array<long>, complete boolean")
+    def compared(a: pd.Series, b: pd.Series) -> pd.DataFrame:
+        return in_slices(compare_stored, a, b)
+
+    return compared(before, after)
+
+
 def versions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fingerprints of each text and of the version that takes its second half from the next text."""
     waiting: list[tuple[int, int, str]] = []  # part, doc_id, text
@@ -155,14 +273,13 @@ def describe(ids: list[int], texts: list[str], following: list[str]) -> pa.Recor
     n = len(texts)
     edited = [t[:len(t) - len(t) // 2] + f[:len(t) // 2] for t, f in zip(texts, following, strict=True)]
     own, changed, after = (piece_digests(x) for x in (texts, edited, following))
-    prints = []
-    for digests, owner in (own, changed):
-        tables = Tables(part_bits(np.bincount(owner, minlength=n)))
-        tables.add(digests, owner, 1)
-        prints.append(tables.strings())
+    tables, changed_tables = (Tables.of(x, n) for x in (own, changed))
+    # Neighbours rarely share much, so their table has room for all pieces of both.
+    apart = Tables.between(own, after, part_bits(np.bincount(np.concatenate([own[1], after[1]]), minlength=n)), np.arange(n))
+    near = [likeness(own, x, differences(own, x, t)[1], n) for x, t in ((changed, tables.minus(changed_tables)), (after, apart))]
     return pa.RecordBatch.from_arrays(
         [pa.array(ids, pa.int64()), pa.array([len(t) for t in texts], pa.int64()), pa.array([hashlib.sha256(e.encode()).hexdigest() for e in edited]),
-         pa.array(prints[0]), pa.array(prints[1]), pa.array(likeness(own, changed, n)), pa.array(likeness(own, after, n))],
+         pa.array(tables.strings()), pa.array(changed_tables.strings()), pa.array(near[0]), pa.array(near[1])],
         ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
 

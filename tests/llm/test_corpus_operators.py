@@ -174,6 +174,25 @@ def test_fingerprints_recover_differences(docs, none):
     assert fingerprints.compare_with_next(none).count() == 0
 
 
+def test_differing_paragraphs_are_returned(spark):
+    """The texts are made up for this test."""
+    same = "".join(f"Line {i} stays as it is.\n" for i in range(30))
+    pairs = [(f"{same}Old end.", f"New start\n{same}"), ("Twice. Twice. Once.", "Twice. Once."), ("é one.\ntwo", "é one.\n"), (None, "a b"), ("", None), (same, same)]
+    df = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "id int, before string, after string")
+    got = df.withColumn("d", fingerprints.version_differences("before", "after")).select("id", "before", "after", "d.*").localCheckpoint()
+    rows = got.orderBy("id").collect()
+    assert [(r["removed"], r["added"]) for r in rows] == [
+        (["Old end."], ["New start\n"]), ([" Twice."], []), (["two"], []), ([], ["a b"]), ([], []), ([], [])]
+    assert [r["likeness"] for r in rows] == pytest.approx([shared_pieces(a or "", b or "") for a, b in pairs])
+    stored = got.withColumn("d", fingerprints.fingerprint_differences("fingerprint_before", "fingerprint_after")).select("id", "d.*").orderBy("id").collect()
+    for (a, b), r in zip(pairs, stored, strict=True):
+        a, b = (set(fingerprints.piece_digests([t or ""])[0].view(np.int64).tolist()) for t in (a, b))
+        assert r["complete"] and (set(r["only_before"]), set(r["only_after"])) == (a - b, b - a)
+    # A short text's table cannot hold the differences from a long one, and says so.
+    short, long = (fingerprints.Tables.of(fingerprints.piece_digests([t]), 1).strings() for t in ("a", same))
+    assert not fingerprints.compare_stored(short, long)["complete"][0]
+
+
 def test_likeness_does_not_jump_with_the_number_of_paragraphs(spark):
     """Documents of 5 to 11 sentences, next to documents of 1 or 20, so that edits change how many there are."""
     rng = random.Random(5)
