@@ -51,6 +51,15 @@ def source_targets(sizes: DataFrame, weight=cycling_weight, max_repeats: int = M
                     F.coalesce(F.least(F.col("_common") * F.col("_weight"), "_limit"), "_limit").alias("target")))
 
 
+def time_slot(finish: Column, per_unit: int) -> Column:
+    """A number for each stretch of virtual time, rising with it.
+
+    Slots are equally long up to time 1 and grow in proportion to the time after that,
+    so that a source far ahead of its target still spreads over many of them.
+    """
+    return F.floor(F.when(finish < 1, finish * per_unit).otherwise(per_unit + F.log(finish) * per_unit))
+
+
 def mix_sources(sizes: DataFrame, weight=cycling_weight, max_repeats: int = MAX_REPEATS, seed: int = 7) -> DataFrame:
     """Add source_size, target and `copies`, how often the mix takes each row.
 
@@ -75,18 +84,19 @@ def mix_sources(sizes: DataFrame, weight=cycling_weight, max_repeats: int = MAX_
         return F.struct(F.coalesce(finish, F.lit(0.0)).alias("finish"), F.col("_turn").alias("turn"), F.col("doc_id").alias("id"))
 
     entries = (queued.select("size", "target", F.explode(F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), place)).alias("place"))
-               .where(F.col("size") > 0))
+               .where(F.col("size") > 0).withColumn("slot", time_slot(F.col("place.finish"), n)))
     budget = queued.agg(F.sum("size")).first()[0] or 0
-    in_order = running_total(entries, [], F.floor(F.least(F.col("place.finish"), F.lit(float(2 * max_repeats))) * n), [F.col("place")],
-                             F.col("size"), "_used")
-    last = in_order.where(F.col("_used") + F.col("size") > budget).agg(F.min("place").alias("place"))
+    # One row per slot, so these are cheap to order as a whole.  Only the entries of the slot where the budget ends are put in order.
+    slots = entries.groupBy("slot").agg(F.sum("size").alias("sum")).withColumn("used", F.sum("sum").over(Window.orderBy("slot")))
+    full = slots.where(F.col("used") > budget).agg(F.min_by(F.struct("slot", (F.col("used") - F.col("sum")).alias("start")), "slot").alias("full")).first()["full"]
+    if full is None:
+        return queued.withColumn("copies", F.lit(max_repeats)).drop("_turn", "_before")
+    used = full["start"] + F.sum("size").over(Window.orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    last = entries.where(F.col("slot") == full["slot"]).withColumn("used", used).where(F.col("used") > budget).agg(F.min("place").alias("place"))
     # One row: the first place in the common order that no longer fits the budget.
     cut = last.first()["place"]
-    if cut is None:
-        taken = F.lit(max_repeats)
-    else:
-        stop = F.struct(F.lit(cut["finish"]).alias("finish"), F.lit(cut["turn"]).alias("turn"), F.lit(cut["id"]).cast(sizes.schema["doc_id"].dataType).alias("id"))
-        taken = sum((F.when(place(F.lit(i)) < stop, 1).otherwise(0) for i in range(max_repeats)), F.lit(0))
+    stop = F.struct(F.lit(cut["finish"]).alias("finish"), F.lit(cut["turn"]).alias("turn"), F.lit(cut["id"]).cast(sizes.schema["doc_id"].dataType).alias("id"))
+    taken = sum((F.when(place(F.lit(i)) < stop, 1).otherwise(0) for i in range(max_repeats)), F.lit(0))
     return queued.withColumn("copies", taken.cast("int")).drop("_turn", "_before")
 
 

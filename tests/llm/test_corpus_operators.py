@@ -8,9 +8,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.llm import fingerprints, mixing, nearest_vectors, packing, quality, repeated_passages, similar_documents, token_files, toxicity, url_rules
-from marquee.llm.tables import table
+from marquee.llm.tables import shuffle_width, table
 from marquee.llm.token_ids import TextEncoder, tokenizer_json
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, block string"
@@ -124,6 +125,31 @@ def test_mix_meets_its_targets(spark, none):
     assert mixing.mix_sources(none.select("doc_id", "source", none.n_chars.alias("size"))).count() == 0
 
 
+@pytest.mark.parametrize("largest", [5, 4000])
+def test_mix_takes_the_first_places_that_fit(spark, largest):
+    """One source has most rows and a small target; with a few very large documents, the budget ends late."""
+    rng = random.Random(6)
+    rows = [(i, "a" if i < 600 else f"b{i % 19}", rng.choice([1, 2, 3, largest])) for i in range(700)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long"), seed=7).selectExpr("*", "xxhash64(7, doc_id) turn").collect()
+    entries, before, n = [], Counter(), 16 * shuffle_width(spark)
+    for r in sorted(got, key=lambda r: ((r["turn"] % 2**64 >> 40) % n, r["turn"] % 2**64 >> 40, r["turn"], r["doc_id"])):
+        entries += [((k * r["source_size"] + before[r["source"]] + r["size"]) / r["target"], r["turn"], r["doc_id"], r["size"]) for k in range(3)]
+        before[r["source"]] += r["size"]
+    room, copies = sum(r[2] for r in rows), Counter()
+    for _, _, doc_id, size in sorted(entries):
+        room -= size
+        if room < 0:
+            break
+        copies[doc_id] += 1
+    assert {r["doc_id"]: r["copies"] for r in got} == {r[0]: copies[r[0]] for r in rows}
+
+
+def test_late_places_spread_over_many_slots(spark):
+    """A source with 50 times the words its target asks for queues nearly all of them after time 6."""
+    slots = spark.range(1, 30001).select(mixing.time_slot(F.col("id") / 200, 192).alias("slot"))
+    assert slots.groupBy("slot").count().agg(F.max("count")).first()[0] < 300
+
+
 def test_url_rules_equal_brute_force(spark):
     rules = [("org", "/", "allow"), ("b.org", "/x", "block"), ("a.b.org", "/", "allow"), ("com", "/y/", "block"), ("b.org", "/x/z", "allow"), ("", "/", "block")]
     urls = [None, "", "b.org/x", "HTTP://A.B.org/x/z?q", "http://b.org", "http://xb.org/x", "http://c.b.org/x/z1#t", "http://com/y/", "x://k.com/y", "s://b.org?/x"] * 20
