@@ -7,6 +7,8 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 
+TABLES = ["film_csv", "movie_lines", "rating_csv", "rating_lines", "event_msgs", "catalog_state", "profile_state", "rec_lists"]
+
 
 def _norm(v, digits=6):
     if v is None:

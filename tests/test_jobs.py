@@ -40,7 +40,9 @@ def test_replay_equals_day_by_day_and_reruns(spark, data_root, tmp_dir):
     base = os.path.join(data_root, "odd")
     first, last = datetime.date(2024, 9, 30), datetime.date(2024, 10, 9)
     seq_state, one_state = os.path.join(tmp_dir, "seq"), os.path.join(tmp_dir, "one")
-    days = daily.replay_days(spark, base, first, last, seq_state, os.path.join(tmp_dir, "a1"))
+    days = [d for d in (first + datetime.timedelta(days=i) for i in range(10)) if daily.daily_update(
+        spark, d, daily.inputs_from_tables(spark, base, d), seq_state, os.path.join(tmp_dir, "a1"),
+        read_table(spark, base, "catalog_state"), read_table(spark, base, "profile_state"))]
     assert days == backfill.replay_tables(spark, base, first, last, one_state, os.path.join(tmp_dir, "a2"))
     mid = days[len(days) // 2]
     backfill.replay_tables(spark, base, mid, last, one_state, os.path.join(tmp_dir, "a2"))
@@ -51,6 +53,21 @@ def test_replay_equals_day_by_day_and_reruns(spark, data_root, tmp_dir):
             assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, (d, table)
 
 
+def test_profiles_take_bulk_and_streamed_ratings_of_a_day(spark, tmp_dir):
+    # Made-up ratings of one day and the next, in the order in which they have to come.
+    day = datetime.date(2025, 1, 5)
+    at = datetime.datetime(2025, 1, 5, 23, 59, 59, tzinfo=datetime.timezone.utc)
+    bulk = spark.createDataFrame([(2, day, "b", "u", "m2", " 2.0 ", "9"), (1, day, "b", "u", "m1", "1.0", "9"), (3, day, "b", "u", "m9", "bad", "9")],
+                                 "seq long, ingest_date date, load_id string, user_id string, movie_id string, rating string, rated_at string")
+    msgs = spark.createDataFrame([(1, 0, at, "u,m4,4.0,9"), (0, 7, at, "u,m3,3.0,9,more"), (0, 8, at, "new,m3,5,9\n"), (0, 9, at, "u,m3")],
+                                 "msg_partition int, msg_offset long, arrived_at timestamp, value string")
+    films = spark.createDataFrame([], "seq long, ingest_date date, load_id string, " + ", ".join(f"{c} string" for c in MOVIE_FIELDS))
+    stored = spark.createDataFrame([("u", [("m0", 0.5)], None), ("idle", None, None)], PROFILE)
+    inputs = daily.DayInputs(films, msgs.where("false"), bulk, msgs)
+    got = {r["user_id"]: r["history"] for r in daily.write_profiles(spark, day, inputs, tmp_dir, stored).collect()}
+    assert got == {"u": [("m0", 0.5), ("m1", 1.0), ("m2", 2.0), ("m3", 3.0), ("m4", 4.0)], "new": [("m3", 5.0)], "idle": None}
+
+
 def test_daily_update_skips_a_missing_day(spark, sf0001, tmp_dir):
     day = datetime.date(2001, 1, 1)
     ran = daily.daily_update(spark, day, daily.inputs_from_tables(spark, sf0001, day), os.path.join(tmp_dir, "s"),
