@@ -7,10 +7,14 @@ MODE is case-insensitive:
 * ``csv``        land bulk movie and rating CSV files and publish their ratings
 * ``daily``      run the daily job for DAY (yyyy/MM/dd, default yesterday UTC) on what ``csv``
                  and ``stream`` landed under --out; before anything is landed, on the tables in --input
-* ``replay``     replay the daily job from DAY to --last
+* ``replay``     replay the daily job from DAY to --last, on the same rows as ``daily``
+* ``cycle``      run the daily job for all landed days, with new recommendations before the last one
 * ``recommend``  refresh every profile's top 20 for --month (default latest) from the archive and the
                  latest snapshots under --out; before the first daily run, from the tables in --input
 * ``stream``     run the streaming ingestion until stopped
+* ``rollup``     keep the minute rollup of the event topic under --out until stopped
+* ``compact``    merge what ``rollup`` has added since into the months it touches
+* ``top``        write the most viewed movies of --interval to --out/top_movies, and all months' to --out/charts
 """
 
 import argparse
@@ -20,18 +24,22 @@ import sys
 
 from pyspark.sql import functions as F
 
-from marquee.plans import backfill, daily, landing
+from marquee.operators.rollup import DEFAULT_INTERVALS, monthly_charts
+from marquee.plans import backfill, daily, landing, popularity, service
 from marquee.plans import recommend as rec
+from marquee.plans.streams import topic_stream
 from marquee.session import build_session
 from marquee.sources import files, snapshots
 from marquee.sources.tables import read_table
+from marquee.streaming import jobs
+from marquee.streaming.sources import message_stream
 
 log = logging.getLogger("marquee")
 
 
 def _parser():
     p = argparse.ArgumentParser(prog="marquee")
-    p.add_argument("mode", type=str.lower, choices=["csv", "daily", "replay", "recommend", "stream"])
+    p.add_argument("mode", type=str.lower, choices=["csv", "daily", "replay", "cycle", "recommend", "stream", "rollup", "compact", "top"])
     p.add_argument("day", nargs="?", help="yyyy/MM/dd; default yesterday (UTC)")
     p.add_argument("--input", required=True, help="folder of the input tables or files")
     p.add_argument("--out", required=True, help="shared folder for landing, state and archive")
@@ -50,8 +58,10 @@ def _parser():
                    help="stream mode: source option, e.g. kafka.bootstrap.servers=host:9092")
     p.add_argument("--movies-topic", default="movies", help="stream mode with kafka: movie topic")
     p.add_argument("--ratings-topic", default="ratings", help="stream mode with kafka: rating topic")
-    p.add_argument("--trigger", default="10 seconds", help="stream mode: micro-batch interval")
-    p.add_argument("--once", action="store_true", help="stream mode: process what is available, then stop")
+    p.add_argument("--events-topic", default="events", help="rollup mode with kafka: event topic")
+    p.add_argument("--interval", action="append", metavar="START/END", help="top mode: UTC interval, may be repeated")
+    p.add_argument("--trigger", default="10 seconds", help="stream and rollup mode: micro-batch interval")
+    p.add_argument("--once", action="store_true", help="stream and rollup mode: process what is available, then stop")
     return p
 
 
@@ -63,6 +73,7 @@ def main(argv=None):
     args = _parser().parse_args(argv)
     spark = build_session("marquee-" + args.mode)
     out = args.out
+    rollup, compacted, rollup_checkpoint = (posixpath.join(out, "rollup", name) for name in ("partials", "months", "checkpoint"))
     if args.mode == "csv":
         day = daily.parse_day_arg(args.day)
         load_id = args.load_id or f"load-{day}"
@@ -84,18 +95,31 @@ def main(argv=None):
                            read_table(spark, args.input, "catalog_state"), read_table(spark, args.input, "profile_state"))
     elif args.mode == "replay":
         first, last = daily.parse_day_arg(args.day), daily.parse_day_arg(args.last)
-        backfill.replay_tables(spark, args.input, first, last, posixpath.join(out, "state"),
-                               posixpath.join(out, "archive"))
+        if files.matching_paths(spark, posixpath.join(out, "{landing,stream}")):
+            backfill.replay_landed(spark, out, first, last, read_table(spark, args.input, "catalog_state"), read_table(spark, args.input, "profile_state"))
+        else:
+            backfill.replay_tables(spark, args.input, first, last, posixpath.join(out, "state"), posixpath.join(out, "archive"))
+    elif args.mode == "cycle":
+        service.run_landed_days(spark, out, read_table(spark, args.input, "catalog_state"), read_table(spark, args.input, "profile_state"),
+                                first=args.day, user_cap=args.user_cap)
+    elif args.mode == "compact":
+        jobs.compact_rollup(spark, rollup, compacted, jobs.finished_batch(spark, rollup_checkpoint))
+    elif args.mode == "top":
+        popularity.stored_top_movies(spark, rollup, compacted, args.interval or DEFAULT_INTERVALS).write.mode("overwrite").parquet(
+            posixpath.join(out, "top_movies"))
+        monthly_charts(jobs.read_rollup(spark, rollup, compacted)).write.mode("overwrite").parquet(posixpath.join(out, "charts"))
+    elif args.mode == "rollup":
+        if args.source_format == "kafka":
+            events = message_stream(spark, "kafka", options={**_options(args.source_option), "subscribe": args.events_topic})
+        else:
+            events = topic_stream(spark, args.input, "event_msgs")
+        jobs.run_to_end(jobs.start(events, jobs.rollup_batch(rollup), rollup_checkpoint, args.trigger, args.once))
     elif args.mode == "recommend":
         if snapshots.snapshot_days(spark, posixpath.join(out, "state", "profiles")):
             rec.refresh_live_recommendations(spark, out, month=args.month, user_cap=args.user_cap)
         else:
             rec.refresh_recommendations(spark, args.input, out, month=args.month, user_cap=args.user_cap)
     elif args.mode == "stream":
-        from marquee.plans.streams import topic_stream
-        from marquee.streaming import jobs
-        from marquee.streaming.sources import message_stream
-
         catalog_root = posixpath.join(out, "state", "catalog")
 
         def current_catalog():

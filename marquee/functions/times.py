@@ -4,7 +4,7 @@ Floors and dates are computed from epoch arithmetic, so they are UTC
 whatever the session time zone is.
 """
 
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,9 +59,14 @@ def arrived_between(ts, first_day, last_day) -> Column:
     partition pruning apply (a function of the column would defeat them).
     """
     start = datetime.combine(_day(first_day), datetime.min.time(), tzinfo=timezone.utc)
-    end = datetime.combine(_day(last_day) + timedelta(days=1), datetime.min.time(), tzinfo=timezone.utc)
+    end = datetime.combine(_day(last_day), datetime.min.time(), tzinfo=timezone.utc)
     c = _c(ts)
-    return (c >= F.lit(start)) & (c < F.lit(end))
+    return (c >= _instant(start)) & (c < _instant(end) + F.expr("interval 1 day"))
+
+
+def _instant(t: datetime) -> Column:
+    """A literal for any time, those that a local clock cannot show included."""
+    return F.lit(t.isoformat()).cast("timestamp")
 
 
 def _day(d) -> date:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import genre_label, is_blank, plain_int
-from marquee.schemas import CATALOG
+from marquee.schemas import CATALOG, CATALOG_TEXT_COLUMNS
 
 # Candidate defaults for a missing title or genre list.
 NO_TITLE = "s/t"
@@ -166,3 +166,23 @@ def read_catalog_documents(docs: DataFrame) -> DataFrame:
     return docs.select(*[s[d].alias(c) for c, d in DOCUMENT_FIELDS])
 
 
+def ignored_corrections(catalog: DataFrame, landed: DataFrame, order) -> DataFrame:
+    """(movie_id, field, kept, latest, landed_on): texts of the last landed record that the catalog did not take.
+
+    The catalog keeps the record a movie came with: its own, or else the first that landed.
+    `landed` holds catalog records with their `day` and the columns of `order`.  Null and empty texts are equal.
+    """
+    fields = [c for c in CATALOG_TEXT_COLUMNS if c != "movie_id"]
+    place = F.struct(*order)
+    ends = landed.where(~is_blank("movie_id")).groupBy("movie_id").agg(
+        F.min_by(F.struct(*fields), place).alias("first"), F.max_by(F.struct("day", *fields), place).alias("last"))
+    stored = catalog.select("movie_id", F.struct(*fields).alias("stored"))
+    both = ends.join(stored, "movie_id", "left").withColumn("kept", F.coalesce("stored", "first"))
+
+    def text(record: str, field: str):
+        return F.nullif(F.col(f"{record}.{field}"), F.lit(""))
+
+    rows = both.select("movie_id", F.col("last.day").alias("landed_on"), F.explode(F.array(*[
+        F.struct(F.lit(f).alias("field"), text("kept", f).alias("kept"), text("last", f).alias("latest")) for f in fields])).alias("f"))
+    return rows.select("movie_id", "f.*", "landed_on").where(~F.col("kept").eqNullSafe(F.col("latest"))).select(
+        "movie_id", "field", "kept", "latest", "landed_on")

@@ -40,7 +40,7 @@ def _string_field(e, name: str, strict: bool):
     return F.when(F.col("value").rlike('"%s"\\s*:\\s*"' % name), e[name])
 
 
-def _decode(messages: DataFrame, strict_strings: bool, require_object: bool) -> DataFrame:
+def _decode(messages: DataFrame, strict_strings: bool, strict_time: bool, require_object: bool) -> DataFrame:
     keep = [c for c in messages.columns if c != "value"]
     e = decode_event("value")
     rows = messages.where(is_json_object("value")) if require_object else messages
@@ -49,7 +49,7 @@ def _decode(messages: DataFrame, strict_strings: bool, require_object: bool) ->
                     _string_field(e, "idMovie", strict_strings).alias("movie_id"),
                     _string_field(e, "idUser", strict_strings).alias("user_id"),
                     e["valoration"].alias("rating"),
-                    _string_field(e, "timeValoration", strict_strings).alias("rated_at"),
+                    _string_field(e, "timeValoration", strict_time).alias("rated_at"),
                     _string_field(e, "titleMovie", strict_strings).alias("title"))
         .withColumn("ts", epoch_seconds_ts("rated_at"))
     )
@@ -63,15 +63,17 @@ def decode_events(messages: DataFrame, strict_strings: bool = False) -> DataFram
     `strict_strings`, a text field given as a JSON number, boolean or object
     decodes to null instead of its text (one extra pattern test per field).
     """
-    return _decode(messages, strict_strings, require_object=True)
+    return _decode(messages, strict_strings, strict_strings, require_object=True)
 
 
-def timed_events(messages: DataFrame) -> DataFrame:
+def timed_events(messages: DataFrame, strict_strings: bool = False) -> DataFrame:
     """Decoded events with a readable time, plus their UTC minute.
 
+    With `strict_strings`, ids and titles that are not JSON strings count as missing.
+
     Parsed once: `from_json` yields no fields for anything but a JSON
     object (arrays, scalars, truncated text), so requiring a readable time
     already keeps objects only, without a separate validity parse.
     """
-    return (_decode(messages, False, require_object=False)
+    return (_decode(messages, strict_strings, strict_time=False, require_object=False)
             .where(F.col("ts").isNotNull()).withColumn("minute", floor_minute("ts")))

@@ -7,7 +7,7 @@ different batches, days or streams combine with `merge_rollup` in any
 grouping and order, and readers never need the raw events again.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import floor_hour, in_intervals, parse_interval, utc_date
@@ -189,8 +189,6 @@ def titles_per_movie(rollup: DataFrame) -> DataFrame:
     A null title counts as one title.  Titles per movie are few, so the
     per-movie title count is a window over already-merged rows.
     """
-    from pyspark.sql import Window
-
     per_title = rollup.where(F.col("movie_id").isNotNull()).groupBy("movie_id", "title").agg(
         F.sum("views").alias("views"))
     w = Window.partitionBy("movie_id")
@@ -208,3 +206,45 @@ def rating_distribution(events: DataFrame, intervals=DEFAULT_INTERVALS) -> DataF
     """
     rows = within_intervals(events, intervals).where(F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
     return rows.groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("events"))
+
+
+def monthly_charts(rollup: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """(month, position, movie_id, views, previous): each month's n most viewed movies.
+
+    `previous` is the movie's position in the calendar month before, null when it was not
+    among that month's first n.  Ties go to the lower movie_id.  Months are ranked side by
+    side, and each task keeps n movies of a month at most.
+    """
+    views = rollup.where(F.col("movie_id").isNotNull()).groupBy("month", "movie_id").agg(F.sum("views").alias("views"))
+    order = Window.partitionBy("month").orderBy(F.desc("views"), "movie_id")
+    charts = views.withColumn("position", F.row_number().over(order)).where(F.col("position") <= n)
+    following = F.date_format(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), 1), "yyyy-MM")
+    previous = charts.select(following.alias("month"), "movie_id", F.col("position").alias("previous"))
+    return charts.join(previous, ["month", "movie_id"], "left").select("month", "position", "movie_id", "views", "previous")
+
+
+def genre_trends(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(month, genre, views, users, rating_avg, share): how popular each genre was in each month.
+
+    An event counts once for each distinct genre name of its movie, or for the null genre when
+    the movie has none or is unknown.  `share` is out of the month's events, each counted once, so
+    the shares of a month can exceed 1 together.  `users` are exact distinct user ids.
+
+    Events are added up by movie and user before they meet the catalog, so a much-rated
+    movie brings a row for each user, not for each event.
+    """
+    names = F.array_distinct(F.filter(F.transform("genres", lambda g: g["name"]), lambda name: name.isNotNull()))
+    counted = events.groupBy(F.date_format(utc_date("minute"), "yyyy-MM").alias("month"), "movie_id", "user_id").agg(
+        F.count(F.lit(1)).alias("views"), F.sum("rating").alias("rating_sum"), F.count("rating").alias("rating_count"))
+    by_genre = counted.join(catalog.select("movie_id", names.alias("names")), "movie_id", "left").select(
+        "month", "user_id", "views", "rating_sum", "rating_count", F.posexplode_outer("names").alias("place", "genre"))
+    # The first genre of an event stands for the event in the month's total.
+    once = F.when(F.coalesce("place", F.lit(0)) == 0, F.col("views")).otherwise(0)
+    by_user = by_genre.groupBy("month", "genre", "user_id").agg(
+        *(F.sum(c).alias(c) for c in ("views", "rating_sum", "rating_count")), F.sum(once).alias("once"))
+    totals = by_user.groupBy("month", "genre").agg(
+        *(F.sum(c).alias(c) for c in ("views", "rating_sum", "rating_count", "once")), F.count("user_id").alias("users"))
+    month_views = F.sum("once").over(Window.partitionBy("month"))
+    return totals.select("month", "genre", "views", "users",
+                         (F.col("rating_sum") / F.when(F.col("rating_count") > 0, F.col("rating_count"))).alias("rating_avg"),
+                         (F.col("views") / month_views).alias("share"))

@@ -1,5 +1,7 @@
 """Catalog queries: titles, new movies, statistics, lookups and candidates."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from marquee.operators.events import encode_events, enrich_titles
 from marquee.operators.parsing import (
     movie_rejects, parse_movie_lines, parse_rating_lines, project_movies, rating_rejects, valid_ratings,
 )
+from marquee.plans.daily import ORDER, day_movies, inputs_from_tables
 from marquee.sources.tables import read_table
 
 STATS = ["rating_count", "rating_sum", "rating_avg"]
@@ -122,3 +125,9 @@ def document_json_query(spark: SparkSession, base_dir: str) -> DataFrame:
 def scan_catalog_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole catalog, nested genres included."""
     return read_table(spark, base_dir, "catalog_state").select("movie_id", "title", *STATS, "genres")
+
+
+def ignored_corrections_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Movie fields whose last landed text differs from the catalog's."""
+    landed = day_movies(inputs_from_tables(spark, base_dir, date.min, date.max))
+    return C.ignored_corrections(read_table(spark, base_dir, "catalog_state"), landed, ["day", *ORDER])

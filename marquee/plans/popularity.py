@@ -127,3 +127,8 @@ def top_movies_from_ratings_query(spark: SparkSession, base_dir: str, intervals=
 def rating_distribution_query(spark: SparkSession, base_dir: str, intervals=R.DEFAULT_INTERVALS) -> DataFrame:
     """Per movie and numeric rating: the number of timed events inside the intervals."""
     return R.rating_distribution(timed_events(read_table(spark, base_dir, "event_msgs")), intervals)
+
+
+def genre_trends_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly views, distinct users, mean rating and share of events of each genre."""
+    return R.genre_trends(timed_events(read_table(spark, base_dir, "event_msgs"), strict_strings=True), read_table(spark, base_dir, "catalog_state"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import profiles as U
+from marquee.operators.overlap import similar_movies
 from marquee.operators.parsing import parse_rating_lines, valid_ratings
 from marquee.sources.tables import read_table
 
@@ -52,3 +53,8 @@ def attach_recommendations_query(spark: SparkSession, base_dir: str) -> DataFram
 def scan_profiles_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every stored profile with history and last recommendations."""
     return read_table(spark, base_dir, "profile_state").select("user_id", "history", "recommendations")
+
+
+def similar_movies_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each movie's 20 most similar movies by common raters in the stored histories."""
+    return similar_movies(read_table(spark, base_dir, "profile_state"))

@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions import month_key, plain_int
+from marquee.functions import epoch_seconds_ts, month_key, plain_int
 from marquee.operators import catalog as C
 from marquee.operators import profiles as U
 from marquee.operators import recommend as M
-from marquee.operators.parsing import cap_users, type_ratings
+from marquee.operators.parsing import cap_users, parse_rating_lines, type_ratings
+from marquee.operators.uptake import recommend_coverage, recommendation_uptake
 from marquee.session import ensure_checkpoint_dir, new_work_dir
 from marquee.schemas import CATALOG, LANDED_RATINGS, PROFILE
 from marquee.sources import files, snapshots
@@ -48,15 +49,15 @@ def month_range(month: str):
     return start, end
 
 
-def month_ratings(typed: DataFrame, month: str, cap: int = M.USER_CAP) -> DataFrame:
-    """Typed ratings of one month (yyyy-MM of ingest_date) with user below the cap.
+def month_ratings(typed: DataFrame, month: str, cap: int | None = M.USER_CAP) -> DataFrame:
+    """Typed ratings of one month (yyyy-MM of ingest_date) with user below the cap, if there is one.
 
     The month is a date range on ingest_date, which Parquet statistics and
     day partitions can prune on.
     """
     start, end = month_range(month)
     rows = typed.where((F.col("ingest_date") >= F.lit(start)) & (F.col("ingest_date") < F.lit(end)))
-    return cap_users(rows, cap)
+    return rows if cap is None else cap_users(rows, cap)
 
 
 def monthly_training(spark: SparkSession, base_dir: str, month: str = None, cap: int = M.USER_CAP,
@@ -175,7 +176,7 @@ def refresh_recommendations(spark: SparkSession, base_dir: str, out_dir: str, mo
     nothing.  Returns the recommendations table, read back.
     """
     month = month or latest_month(spark, base_dir)
-    if month_ratings(typed_ratings(spark, base_dir), month, cap=2 ** 31 - 1).isEmpty():
+    if month_ratings(typed_ratings(spark, base_dir), month, cap=None).isEmpty():
         log.warning("no ratings archived for %s; nothing recommended", month)
         return spark.createDataFrame([], "user_id string, rank int, movie_id string, score float")
     profiles = read_table(spark, base_dir, "profile_state")
@@ -189,25 +190,26 @@ def refresh_recommendations(spark: SparkSession, base_dir: str, out_dir: str, mo
 
 
 def refresh_live_recommendations(spark: SparkSession, out_dir: str, month: str = None, k: int = M.TOP_K,
-                                 user_cap: int = M.USER_CAP) -> DataFrame:
+                                 user_cap: int | None = M.USER_CAP, before=date.max) -> DataFrame:
     """The recommender job on what the daily job keeps under `out_dir`.
 
-    One model is fitted on the latest profile snapshot's histories and a month of the
-    ratings archive (by default the latest with rows; integer user ids below `user_cap`).
+    One model is fitted on the histories of the latest profile snapshot before the day `before` and a month of the
+    ratings archive (by default the latest with rows up to then; integer user ids below `user_cap`, if there is one).
     Writes the month's recommendations table and, for the day of that snapshot, every
     profile's new list, which the next daily run attaches to the profiles.  A month
     without archived ratings recommends nothing.  Returns the recommendations table.
     """
     state, archive = posixpath.join(out_dir, "state"), posixpath.join(out_dir, "archive")
-    day = snapshots.snapshot_days(spark, posixpath.join(state, "profiles"))[-1]
-    month = month or spark.read.parquet(archive).agg(F.max("month")).first()[0]
-    rated = type_ratings(files.scan_month(spark, archive, month, LANDED_RATINGS).select("user_id", "movie_id", "rating"))
-    if rated.isEmpty():
+    day = snapshots.latest_before(spark, posixpath.join(state, "profiles"), before)
+    month = month or spark.read.parquet(archive).where(F.col("ingest_date") <= F.lit(day)).agg(F.max("month")).first()[0]
+    rated = type_ratings(files.scan_month(spark, archive, month, LANDED_RATINGS).where(F.col("ingest_date") <= F.lit(day))
+                         .select("user_id", "movie_id", "rating"))
+    if month is None or rated.isEmpty():
         log.warning("no ratings archived for %s; nothing recommended", month)
         return spark.createDataFrame([], "user_id string, rank int, movie_id string, score float")
     profiles = snapshots.read_snapshot(spark, posixpath.join(state, "profiles"), day, PROFILE)
     catalog = snapshots.read_snapshot(spark, posixpath.join(state, "catalog"), day, CATALOG)
-    part = M.train_test_split(cap_users(rated, user_cap)).where(F.col("part") == "train")
+    part = M.train_test_split(rated if user_cap is None else cap_users(rated, user_cap)).where(F.col("part") == "train")
     stored = store_recommendations(
         recommendations(spark, profiles, catalog, M.training_set(history_rows(profiles), part), k), out_dir, month)
     lists = U.attach_recommendations(profiles, U.hydrate_recommendations(stored.select("user_id", "rank", "movie_id"), catalog))
@@ -235,3 +237,55 @@ def recommend_single_user_query(spark: SparkSession, base_dir: str, user_id: str
     part2 = M.train_test_split(month_ratings(typed_ratings(spark, base_dir), month)).where(F.col("part") == "train")
     training = M.training_set(history_rows(one), part2)
     return recommendations(spark, one, read_table(spark, base_dir, "catalog_state"), training, k)
+
+
+def recommend_coverage_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month: the share of catalog movies that anyone's latest top 20 contains."""
+    return recommend_coverage(read_table(spark, base_dir, "rec_lists"), read_table(spark, base_dir, "catalog_state"))
+
+
+def recommendation_uptake_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month: how the ratings that followed the stored lists relate to them."""
+    ratings = parse_rating_lines(read_table(spark, base_dir, "rating_lines")).withColumn("ts", epoch_seconds_ts("rated_at"))
+    return recommendation_uptake(read_table(spark, base_dir, "rec_lists"), ratings.where(F.col("ts").isNotNull()))
+
+
+def tune_recommender(histories: DataFrame, month: DataFrame, ranks=(10, 20), regularizations=(0.01, 0.1)) -> DataFrame:
+    """One row per setting of the factor model: its error on held-out ratings, and which setting to choose.
+
+    `histories` and `month` hold (user, item, rating).  A tenth of the month's pairs is held out, and
+    no rating of those pairs is trained on, from either table.  Pairs whose user or movie the training rows don't
+    know cannot be scored.  `baseline_rmse` is the error of always predicting the mean training rating;
+    a setting worth using beats it.  The chosen setting has the lowest error, on ties the lower
+    rank, then the lower regularization; without scored pairs, none is chosen.
+    """
+    spark, work = month.sparkSession, new_work_dir(month.sparkSession, "tuning")
+    ensure_checkpoint_dir(spark)
+
+    def kept(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(posixpath.join(work, name))
+        return spark.read.parquet(posixpath.join(work, name))
+
+    split = M.train_test_split(month)
+    held_out = kept(split.where("part = 'test'").select("user", "item", "rating"), "held-out")
+    pairs = held_out.select("user", "item").distinct()
+    training = kept(M.training_set(histories.join(pairs, ["user", "item"], "left_anti"), split.where("part = 'train'")), "training")
+    scored = kept(held_out.join(training.select("user").distinct(), "user", "left_semi").join(training.select("item").distinct(), "item", "left_semi"), "scored")
+    n, mean = scored.count(), training.agg(F.avg("rating")).first()[0]
+
+    def rmse(rows: DataFrame, prediction) -> float | None:
+        return rows.agg(F.sqrt(F.avg(F.pow(F.col("rating") - prediction, 2)))).first()[0]
+
+    baseline = rmse(scored, F.lit(mean)) if n else None
+    errors = {(rank, reg): rmse(M.score_pairs(M.fit_als(training, rank=rank, reg_param=reg), scored), F.col("score")) if n else None
+              for rank in ranks for reg in regularizations}
+    best = min(errors, key=lambda setting: (errors[setting], *setting)) if n else None
+    total = held_out.count()
+    return spark.createDataFrame([(*setting, total, n, error, baseline, setting == best) for setting, error in errors.items()],
+                                 "rank int, regularization double, held_out bigint, scored bigint, rmse double, baseline_rmse double, chosen boolean")
+
+
+def tune_recommender_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Four settings compared on the latest month's ratings, with all stored histories to train on."""
+    everyone = month_ratings(typed_ratings(spark, base_dir), latest_month(spark, base_dir), cap=None)
+    return tune_recommender(history_rows(read_table(spark, base_dir, "profile_state")).where(F.abs("rating") < float("inf")), everyone)

@@ -76,6 +76,12 @@ SQL_FILES = {
     "stream_enrich": "rating_line_events.sql",
     "bulk_load": "bulk_rating_events.sql",
     "document_json": "catalog_documents.sql",
+    "monthly_charts": "monthly_charts.sql",
+    "genre_trends": "genre_trends.sql",
+    "recommend_coverage": "recommend_coverage.sql",
+    "recommendation_uptake": "recommendation_uptake.sql",
+    "ignored_corrections": "ignored_corrections.sql",
+    "similar_movies": "similar_movies.sql",
 }
 
 
