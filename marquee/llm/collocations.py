@@ -7,13 +7,10 @@ of different texts merge by adding their counters.  Merged stripes hold all that
 * the entry of a prefix's own last word, one stripe up, is the frequency of the prefix,
 * the largest entry of a stripe is the most frequent longer phrase that the prefix begins.
 
-Most phrases are rare.  A first pass counts words and word pairs by hash and marks the frequent
-ones in a bitmap of fixed size.  The second pass makes stripes only from phrases whose words and
-pairs are all marked, which loses nothing: no phrase is more frequent than its parts.  Marks set
-by chance, more of them the larger the vocabulary, add work but change no result, since
-merged counters are exact.
-
-Words and pairs count as equal if their 64-bit hashes are, in the first pass alone.
+Most phrases are rare.  A first pass counts phrases by hash, four bytes each, and marks the frequent
+ones in a bitmap of fixed size.  The second pass makes stripes only of marked phrases.  Phrases
+that share a hash or a mark are counted together in the first pass, so it can mark rare ones, more of them
+the larger the input, but never miss a frequent one.  Merged counters are exact and drop the rare ones.
 """
 
 from collections import defaultdict
@@ -35,8 +32,8 @@ TOP = 2000
 #: A candidate goes if a longer one has at least this percentage of its occurrences.
 SUBSUMED_PERCENT = 80
 
-#: Bits of the bitmap of frequent words and pairs: 8 MB, whatever the size of the input.
-MARK_BITS = 26
+#: The bitmap of frequent phrases has two to this power bits, 16 MB, whatever the size of the input.
+MARK_BITS = 27
 CHUNK_BYTES = 1 << 21
 #: Hashes, and entries of stripes, that a task gathers before it merges and passes them on.
 GATHERED_HASHES = 4_000_000
@@ -47,7 +44,7 @@ ENDS_PIECE = np.isin(np.arange(256), list(PIECE_ENDS))
 IN_WORD = ~(ENDS_PIECE | np.isin(np.arange(256), [0x20, 0x09]))
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
-PAIR_STEP = np.uint64(0x9E3779B97F4A7C15)
+STEP = np.uint64(0x9E3779B97F4A7C15)
 
 STRIPES = pa.schema([("lang", pa.string()), ("prefix", pa.string()), ("next", pa.string()), ("n", pa.int64())])
 
@@ -98,19 +95,29 @@ def language_code(lang: str) -> np.uint64:
     return mix(np.array([(BYTE_VALUE[data] * powers(2 * CHUNK_BYTES)[0][:len(data)]).sum()], np.uint64))[0]
 
 
-def word_and_pair_codes(lang: str, hashes: np.ndarray, together: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word and of each word with the next one, both by language."""
-    own = mix(hashes ^ language_code(lang))
-    return own, mix(own * PAIR_STEP + np.append(hashes[1:], np.uint64(0))[:len(own)])
+def phrase_codes(lang: str, hashes: np.ndarray, together: np.ndarray, bitmap: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length, the words where a phrase starts, a hash of each phrase by language, and which of the phrases before it extends.
+
+    With a bitmap, only marked phrases are given and extended.
+    """
+    at, code = np.arange(len(hashes)), np.full(len(hashes), language_code(lang))
+    for length in range(1, LONGEST + 1):
+        extended = np.flatnonzero(together[at + length - 2]) if length > 1 else at
+        at = at[extended]
+        code = mix(code[extended] * STEP + hashes[at + length - 1])
+        if bitmap is not None:
+            kept = marked(bitmap, code)
+            at, code, extended = at[kept], code[kept], extended[kept]
+        yield at, code, extended
 
 
 def count_codes(blocks: int):
-    """Counters of words and pairs, packed by block of hashes."""
+    """How often each hash occurs, packed by block of hashes: code and count in 32 bits each."""
 
     def packed(codes: list[np.ndarray]) -> pa.RecordBatch:
         found, n = np.unique(np.concatenate(codes), return_counts=True)
         order, bounds = block_bounds(found, blocks)
-        found, n = found[order], n[order].astype(np.uint32)
+        found, n = found[order].astype(np.uint32), np.minimum(n[order], 0xFFFFFFFF).astype(np.uint32)
         filled = np.flatnonzero(np.diff(bounds))
         return pa.RecordBatch.from_pydict({
             "block": pa.array(filled, pa.int32()), "codes": pa.array([found[bounds[b]:bounds[b + 1]].tobytes() for b in filled], pa.binary()),
@@ -120,9 +127,8 @@ def count_codes(blocks: int):
         codes, size = [], 0
         for lang, data in text_chunks(batches):
             _, _, hashes, together = chunk_words(data)
-            own, pair = word_and_pair_codes(lang, hashes, together)
-            codes += [own, pair[together]]
-            size += len(own) * 2
+            codes += [code for _, code, _ in phrase_codes(lang, hashes, together)]
+            size += len(hashes) * LONGEST
             if size >= GATHERED_HASHES:
                 yield packed(codes)
                 codes, size = [], 0
@@ -134,18 +140,21 @@ def count_codes(blocks: int):
 
 def frequent_codes(min_count: int):
     def run(rows: pa.Table) -> pa.Table:
-        codes, counts = joined(rows.column("codes"), np.uint64), joined(rows.column("counts"), np.uint32)
-        order = np.argsort(codes)
-        codes = codes[order]
+        counted = np.sort(joined(rows.column("codes"), np.uint32).astype(np.uint64) << np.uint64(32) | joined(rows.column("counts"), np.uint32))
+        codes = (counted >> np.uint64(32)).astype(np.uint32)
         first = runs(codes)
-        total = np.add.reduceat(counts[order].astype(np.int64), first) if len(first) else first
-        return pa.table({"mark": (codes[first[total >= min_count]] >> np.uint64(64 - MARK_BITS)).astype(np.int64)})
+        total = np.add.reduceat(counted & np.uint64(0xFFFFFFFF), first) if len(first) else first
+        return pa.table({"mark": mark_of(codes[first[total >= min_count]])})
 
     return run
 
 
+def mark_of(codes: np.ndarray) -> np.ndarray:
+    return (codes.astype(np.uint32) >> np.uint32(32 - MARK_BITS)).astype(np.int64)
+
+
 def frequent_marks(texts: DataFrame, min_count: int) -> np.ndarray:
-    """A bitmap with the marks of all words and pairs that occur `min_count` times in a language."""
+    """A bitmap with the marks of all phrases that occur `min_count` times in a language."""
     blocks = shuffle_width(texts.sparkSession) * 2
     marks = (texts.mapInArrow(count_codes(blocks), "block int, codes binary, counts binary")
              .groupBy("block").applyInArrow(frequent_codes(min_count), "mark long"))
@@ -158,45 +167,26 @@ def frequent_marks(texts: DataFrame, min_count: int) -> np.ndarray:
 
 
 def marked(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    mark = (codes >> np.uint64(64 - MARK_BITS)).astype(np.int64)
+    mark = mark_of(codes)
     return (bitmap[mark >> 3] >> (mark & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def chunk_stripes(lang: str, data: np.ndarray, bitmap: np.ndarray) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Entries of all stripes of a chunk, those of a prefix together, and a hash of each entry's phrase."""
     starts, ends, hashes, together = chunk_words(data)
-    own, pair = word_and_pair_codes(lang, hashes, together)
-    at = np.flatnonzero(marked(bitmap, own))
     yield pa.table([[lang], [""], pa.array([None], pa.string()), [len(starts)]], schema=STRIPES), np.array([language_code(lang)])
-    if not len(at):
-        return
-    linked = together & marked(bitmap, pair)
-    _, sample, which = np.unique(hashes[at], return_index=True, return_inverse=True)
+    _, sample, word = np.unique(hashes, return_index=True, return_inverse=True)
     text = data.tobytes()
-    words = pa.array([text[a:b] for a, b in zip(starts[at[sample]], ends[at[sample]])], pa.binary()).cast(pa.string())
-    word = np.zeros(len(starts), np.int64)
-    word[at] = which
-    # Each round extends the phrases that start at `at` by a word; `phrase` says which one that is.
-    phrase, phrases, code = np.zeros(len(at), np.int64), pa.array([""]), np.array([language_code(lang)])
-    for length in range(1, LONGEST + 1):
-        if length > 1:
-            longer = np.append(linked, False)[np.minimum(at + length - 2, len(linked))]
-            at, phrase = at[longer], phrase[longer]
-        found, phrase, n = np.unique(phrase << 32 | word[at + length - 1], return_inverse=True, return_counts=True)
-        if not len(found):
+    words = pa.array([text[a:b] for a, b in zip(starts[sample], ends[sample])], pa.binary()).cast(pa.string())
+    phrase, phrases = np.zeros(len(starts), np.int64), pa.array([""])
+    for length, (at, code, extended) in enumerate(phrase_codes(lang, hashes, together, bitmap), 1):
+        if not len(at):
             return
-        prefix, following = found >> 32, found & 0xFFFFFFFF
-        code = mix(code[prefix] * PAIR_STEP + hashes[word_place(at, phrase, length)])
-        columns = [pa.array([lang]).take(pa.array(np.zeros(len(found), np.int64))), phrases.take(pa.array(prefix)), words.take(pa.array(following)), pa.array(n)]
-        yield pa.table(columns, schema=STRIPES), code
-        phrases = pc.binary_join_element_wise(columns[1], columns[2], " ") if length > 1 else columns[2]
-
-
-def word_place(at: np.ndarray, phrase: np.ndarray, length: int) -> np.ndarray:
-    """A place where the last word of each phrase stands."""
-    place = np.empty(phrase.max() + 1, np.int64)
-    place[phrase] = at + length - 1
-    return place
+        found, sample, own, n = np.unique(phrase[extended] << 32 | word[at + length - 1], return_index=True, return_inverse=True, return_counts=True)
+        columns = [pa.array([lang]).take(pa.array(np.zeros(len(found), np.int64))), phrases.take(pa.array(found >> 32)),
+                   words.take(pa.array(found & 0xFFFFFFFF)), pa.array(n)]
+        yield pa.table(columns, schema=STRIPES), code[sample]
+        phrase, phrases = own, pc.binary_join_element_wise(columns[1], columns[2], " ") if length > 1 else columns[2]
 
 
 def merged(entries: pa.Table) -> pa.Table:

@@ -64,12 +64,12 @@ def mix_sources(sizes: DataFrame, weight=cycling_weight, max_repeats: int = MAX_
     """Add source_size, target and `copies`, how often the mix takes each row.
 
     `sizes` needs doc_id, source and a non-negative integer size; other columns are
-    kept.  Null ids and sources are ordinary values.  Rows that repeat an id are
+    kept, but for those with the names of the added ones.  Null ids and sources are ordinary values.  Rows that repeat an id are
     documents of their own.  Rows of size 0 are taken as often as their place in
     the queue allows and use no budget.  The shuffled order depends on ids and the
     seed alone, so reruns agree.  An empty table gives an empty table.
     """
-    spark = sizes.sparkSession
+    spark, sizes = sizes.sparkSession, sizes.drop("source_size", "target", "copies")
     n = shuffle_width(spark) * 16
     rows = sizes.withColumn("_turn", F.xxhash64(F.lit(seed), "doc_id"))
     queued = running_total(rows, ["source"], F.shiftrightunsigned("_turn", 40) % n, [F.shiftrightunsigned("_turn", 40), F.col("_turn"), F.col("doc_id"), F.col("size")],
@@ -80,7 +80,8 @@ def mix_sources(sizes: DataFrame, weight=cycling_weight, max_repeats: int = MAX_
         .drop("_source"), "mix-queue")
 
     def place(repeat: Column) -> Column:
-        finish = (repeat * F.col("source_size") + F.col("_before") + F.col("size")) / F.col("target")
+        # A source without any words has no target.
+        finish = F.try_divide(repeat * F.col("source_size") + F.col("_before") + F.col("size"), F.col("target"))
         return F.struct(F.coalesce(finish, F.lit(0.0)).alias("finish"), F.col("_turn").alias("turn"), F.col("doc_id").alias("id"))
 
     entries = (queued.select("size", "target", F.explode(F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), place)).alias("place"))
@@ -116,8 +117,10 @@ def mix_documents(docs: DataFrame, weight=cycling_weight, max_repeats: int = MAX
                    .agg(F.max(F.when(F.col("size") > 0, F.col("copies")).otherwise(1)).alias("_copies")), "mix")
     if taken.count() <= BROADCAST_ROWS:
         taken = F.broadcast(taken)
-    same = [value.eqNullSafe(taken[name]) for name, value in key.items()]
-    return docs.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    # The row travels as one value, so its columns may have any names.
+    rows = docs.select(F.struct("*").alias("_doc"), *(value.alias(f"{name}_") for name, value in key.items()))
+    same = [F.col(f"{name}_").eqNullSafe(taken[name]) for name in key]
+    return rows.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("_doc.*")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

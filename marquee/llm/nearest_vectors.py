@@ -2,29 +2,36 @@
 
 Each curve orders all vectors by the Hilbert key of a random projection, each with
 its own rotation and shift.  Vectors that are close in space are often close on a
-curve.  A query looks at the share `window` of the vectors around it on each curve; the
-curves' finds are merged, and the exact inner product ranks them.
-
-A curve is cut into blocks of about `block_rows` vectors.  A query goes to the blocks
-around its own, so a task holds one block and the queries near it.  The more curves and
-the wider the window, the higher the share of true neighbours found.  The defaults suit
-vectors without any structure in 64 dimensions, the hardest case, where neighbours are
-barely closer than other vectors; data with clusters needs far less.
+curve.  A curve is cut into a fixed number of blocks, and a query looks at its own block
+and the neighbouring ones.  Each look returns one row with the best finds; the finds of all
+curves are merged, and the finalists are ranked by their exact inner product.
+
+What is returned therefore grows with the queries alone.  Comparisons grow with queries times vectors,
+as in any search that has to find most neighbours in data without structure; the defaults make slightly
+fewer of them than an exact search would, and suit that hardest case, where neighbours are
+barely closer than other vectors.  Data with clusters needs far fewer curves, or narrower blocks.
 """
 
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.tables import running_total, stored, table
 
-CURVES = 10
-WINDOW = 0.2
-BLOCK_ROWS = 2048
+CURVES = 20
+BLOCKS = 64
+#: Neighbouring blocks on either side that a query looks at.
+REACH = 1
+#: Vectors that a task compares queries with; larger blocks are searched in parts.
+PART_ROWS = 100_000
+#: A curve of few vectors gets fewer blocks, with at least this many in each.
+LEAST_ROWS = 100
+#: Finalists whose inner product is computed exactly, beyond those asked for.
+MARGIN = 10
 DIMENSIONS = 8
 BITS = 4
 SEED = 11
@@ -61,36 +68,47 @@ def curve_keys(width: int, mean: np.ndarray, spread: np.ndarray, curves: int, se
 
     def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = (np.array(batch.column("vector").to_pylist(), float).reshape(-1, width) - mean) / spread
+            vectors = np.array(batch.column("vector").to_pylist(), float).reshape(-1, width)
             # Projections of standardised coordinates fall within about two units of zero.
-            cells = [np.clip((vectors @ t + s + 2) / 4 * (1 << BITS), 0, (1 << BITS) - 1) for t, s in zip(turns, shifts, strict=True)]
+            cells = [np.clip(((vectors - mean) / spread @ t + s + 2) / 4 * (1 << BITS), 0, (1 << BITS) - 1) for t, s in zip(turns, shifts, strict=True)]
             found = np.stack([hilbert_keys(c.astype(np.int64), BITS) for c in cells], 1) if len(vectors) else np.empty((0, curves), np.int64)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found.tolist(), pa.list_(pa.int64()))], [*batch.schema.names, "keys"])
+            unit, lengths = directions(vectors) if len(vectors) else (vectors, np.empty(0))
+            yield pa.RecordBatch.from_pydict({"node": batch.column("node"), "direction": pa.array([v.tobytes() for v in unit], pa.binary()),
+                                              "length": lengths, "keys": pa.array(found.tolist(), pa.list_(pa.int64()))})
 
     return keys
 
 
-def best_in_block(k: int):
-    """The k best vectors of a block for each query that looks there."""
+def directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector in half precision at unit length, and its length, so that no size is out of range."""
+    largest = np.abs(vectors).max(1)
+    lengths = largest * np.linalg.norm(vectors / largest[:, None], axis=1)
+    return (vectors / largest[:, None] / (lengths / largest)[:, None]).astype(np.float16), lengths
 
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        queries, held = rows[rows["is_query"]], rows[~rows["is_query"]]
-        if not len(queries) or not len(held):
-            return pd.DataFrame({"query": [], "node": [], "score": []}).astype({"query": "int64", "node": "int64", "score": "float64"})
-        nodes, wanted = held["node"].to_numpy(), queries["node"].to_numpy()
-        vectors = np.stack(held["vector"].to_numpy()).astype(float).T
-        out = []
-        for at in range(0, len(queries), 512):
-            scores = np.stack(queries["vector"].to_numpy()[at:at + 512]).astype(float) @ vectors
-            n = min(k, scores.shape[1])
-            best = np.argpartition(-scores, n - 1, axis=1)[:, :n]
-            out.append(pd.DataFrame({"query": np.repeat(wanted[at:at + 512], n), "node": nodes[best].ravel(), "score": np.take_along_axis(scores, best, 1).ravel()}))
-        return pd.concat(out)
+
+def best_in_block(k: int, width: int):
+    """One row for each query that looks at a block: its k best vectors there."""
+
+    def unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return rows.column("node").to_numpy(), np.frombuffer(b"".join(rows.column("direction").to_pylist()), np.float16).reshape(-1, width).astype(np.float32)
+
+    def search(rows: pa.Table) -> pa.Table:
+        asking = rows.column("is_query")
+        (queries, wanted), (nodes, held) = unpacked(rows.filter(asking)), unpacked(rows.filter(pc.invert(asking)))
+        lengths = rows.filter(pc.invert(asking)).column("length").to_numpy().astype(np.float64)
+        found, scores = [], []
+        for at in range(0, len(queries) if len(nodes) else 0, 256):
+            score = (wanted[at:at + 256] @ held.T) * lengths
+            n = min(k, len(nodes))
+            best = np.argpartition(-score, n - 1, axis=1)[:, :n]
+            found += list(nodes[best])
+            scores += list(np.take_along_axis(score, best, 1))
+        return pa.table({"query": pa.array(queries if found else [], pa.int64()), "found": pa.array(found, pa.list_(pa.int64())), "score": pa.array(scores, pa.list_(pa.float64()))})
 
     return search
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int, curves: int = CURVES, window: float = WINDOW, block_rows: int = BLOCK_ROWS,
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int, curves: int = CURVES, blocks: int = BLOCKS, reach: int = REACH,
                     seed: int = SEED) -> DataFrame:
     """query_id, rank (from 1), vec_id and score: up to k rows of `vectors` for each row of `queries`.
 
@@ -118,18 +136,24 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int, curves: int
                    .join(nodes.select("vector", "node"), "vector").select(F.col("vec_id").alias("query_id"), "node"), "queries")
     moments = nodes.select([f(F.col("vector")[i]) for f in (F.avg, F.stddev_pop) for i in range(width)]).first()
     mean, spread = np.array(moments[:width]), np.maximum(np.array(moments[width:]), 1e-12)
-    keyed = nodes.select("node", "vector").mapInArrow(curve_keys(width, mean, spread, curves, seed), "node long, vector array<double>, keys array<long>")
+    keyed = stored(nodes.select("node", "vector").mapInArrow(curve_keys(width, mean, spread, curves, seed), "node long, direction binary, length double, keys array<long>"), "keys")
     total = nodes.count()
-    blocks = max(1, -(-total // block_rows))
+    blocks = max(1, min(blocks, total // LEAST_ROWS))
     ordered = stored(running_total(keyed.select("node", F.posexplode("keys").alias("curve", "key")), ["curve"], F.shiftrightunsigned("key", max(0, DIMENSIONS * BITS - 12)),
                                    [F.col("key"), F.col("node")], F.lit(1), "place")
                      .select("node", "curve", F.floor(F.col("place") * blocks / total).cast("int").alias("block")), "curves")
-    reach = -(-int(np.ceil(window * blocks)) // 2)
-    held = ordered.join(nodes.select("node", "vector"), "node").withColumn("is_query", F.lit(False))
+    parts = -(-total // (blocks * PART_ROWS))
+    held = ordered.join(keyed.select("node", "direction", "length"), "node").withColumns({"part": F.pmod(F.xxhash64("node"), F.lit(parts)), "is_query": F.lit(False)})
     looking = (held.join(asked.select("node").distinct(), "node", "left_semi").withColumn("is_query", F.lit(True))
-               .withColumn("block", F.explode(F.sequence(F.greatest(F.lit(0), F.col("block") - reach), F.least(F.lit(blocks - 1), F.col("block") + reach)))))
-    found = (held.unionByName(looking).groupBy("curve", "block").applyInPandas(best_in_block(k + 1), "query long, node long, score double")
-             .groupBy("query", "node").agg(F.max("score").alias("score")))
+               .withColumn("block", F.explode(F.sequence(F.greatest(F.lit(0), F.col("block") - reach), F.least(F.lit(blocks - 1), F.col("block") + reach))))
+               .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))))
+    looks = (held.unionByName(looking).groupBy("curve", "block", "part")
+             .applyInArrow(best_in_block(k + 1, width), "query long, found array<long>, score array<double>"))
+    merged = (looks.select("query", F.explode(F.arrays_zip("found", "score")).alias("f")).groupBy("query", F.col("f.found").alias("node")).agg(F.max("f.score").alias("score"))
+              .withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "node"))).where(F.col("place") <= k + 1 + MARGIN))
+    exact = F.aggregate(F.zip_with("vector", "wanted", lambda a, b: a * b), F.lit(0.0), lambda total, product: total + product)
+    found = (merged.select("query", "node").join(nodes.select("node", "vector"), "node")
+             .join(nodes.select(F.col("node").alias("query"), F.col("vector").alias("wanted")), "query").select("query", "node", exact.alias("score")))
     best = found.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "node"))).where(F.col("place") <= k + 1)
     of = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (asked.join(best.withColumnRenamed("node", "found"), F.col("node") == F.col("query"))

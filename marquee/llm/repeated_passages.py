@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.hash_blocks import block_bounds, by_group, joined, packed_rows, runs, slices
-from marquee.llm.tables import shuffle_width, stored, table
+from marquee.llm.tables import free_name, shuffle_width, stored, table
 from marquee.llm.words import mix, text_bytes, whole_windows, window_hashes, word_hashes
 
 MIN_WORDS = 50
@@ -108,9 +108,9 @@ def repeated_factors(docs: DataFrame, width: int = MIN_WORDS) -> DataFrame:
     return copies.groupBy("group").applyInArrow(chain_factors(width), "doc_id long, text_key long, factors array<long>")
 
 
-def with_factors(docs: DataFrame, width: int = MIN_WORDS) -> DataFrame:
-    """All rows and columns of `docs`, with their `factors` (null: none)."""
-    factors = stored(repeated_factors(docs, width), "factors").withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key"})
+def with_factors(docs: DataFrame, width: int = MIN_WORDS, name: str = "factors") -> DataFrame:
+    """All rows and columns of `docs`, with their factors (null: none) under `name`."""
+    factors = stored(repeated_factors(docs, width), "factors").withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key", "factors": name})
     if factors.count() <= BROADCAST_ROWS:
         factors = F.broadcast(factors)
     match = (F.col("doc_id") == F.col("_doc_id")) & (F.crc32(F.col("text").cast("binary")) == F.col("_text_key"))
@@ -118,16 +118,16 @@ def with_factors(docs: DataFrame, width: int = MIN_WORDS) -> DataFrame:
 
 
 def without_factors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text without its factors; what is left keeps its own spacing."""
+    """Each text without its factors, the last column; what is left keeps its own spacing."""
     for batch in batches:
         texts = batch.column("text").to_pylist()
-        for row, factors in enumerate(batch.column("factors").to_pylist()):
+        for row, factors in enumerate(batch.column(-1).to_pylist()):
             if factors:
                 text = texts[row].encode()
                 starts = word_starts(text)
                 cuts = [0, *(starts[w] for w in factors), len(text)]
                 texts[row] = b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True)).decode()
-        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string())).drop_columns(["factors"])
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string())).drop_columns([batch.schema.names[-1]])
 
 
 def word_starts(text: bytes) -> list[int]:
@@ -142,7 +142,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = MIN_WORDS) -> DataFra
 
     Which passages those are, see `repeated_factors`.  Null texts stay null.
     """
-    found = with_factors(docs, width)
+    found = with_factors(docs, width, free_name(docs, "factors"))
     return found.mapInArrow(without_factors, docs.schema)
 
 

@@ -15,10 +15,12 @@ of triple weights, the trained machine is one table of weights by triple.
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +30,19 @@ from marquee.llm.tables import table
 from marquee.llm.words import IN_WORD, text_bytes, word_hashes
 
 TRAINING_ROWS = 4000
-LANDMARKS = 200
+LANDMARKS = 400
 NEGATIVE_WORDS = 8000
 SKIP_FACTOR = 0.6
-#: Distances from the first letter of a triple to the second and from there to the third.
-STEPS = [(a, b) for a in (1, 2, 3) for b in (1, 2, 3) if a + b <= 4]
+#: How many letters a subsequence of each length may skip in all.
+SKIPS = {3: 2, 5: 1}
+#: Places of the letters of each subsequence, from its first letter on.
+PLACES = [(0, *inner, last) for length, skips in SKIPS.items() for last in range(length - 1, length + skips)
+          for inner in combinations(range(1, last), length - 2)]
+LETTER_STEPS = np.array([2654435761, 2246822519, 3266489917, 668265263, 374761393], np.uint32)
 TABLE_BITS = 22
+ROUNDS = 4
+#: A text is judged by its most suspicious word, by the second one from this many words on, and so on.
+DENSITY = 200
 BORDER = 1
 LETTER = np.zeros(256, np.uint8)
 for _b in range(256):
@@ -49,23 +58,20 @@ class Model(NamedTuple):
     intercept: float
 
 
-def triples(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-    """Places, table entries and factors of all letter triples of words that lie one after the other."""
-    owner = np.repeat(np.arange(len(starts) - 1, dtype=np.int32), np.diff(starts))
+def subsequences(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+    """Places, table entries and factors of all subsequences of words that lie one after the other."""
+    left = np.repeat(starts[1:], np.diff(starts)) - np.arange(len(data))
     letters = data.astype(np.uint32)
-    for a, b in STEPS:
-        n = len(data) - a - b
-        if n <= 0:
-            continue
-        within = np.flatnonzero(owner[:n] == owner[a + b:])
-        code = letters[within] * np.uint32(2654435761) + letters[within + a] * np.uint32(2246822519) + letters[within + a + b] * np.uint32(3266489917)
-        yield within, (code ^ code >> np.uint32(15)) * np.uint32(668265263) >> np.uint32(32 - TABLE_BITS), SKIP_FACTOR ** (a + b - 2)
+    for places in PLACES:
+        within = np.flatnonzero(left > places[-1])
+        code = sum(letters[within + place] * step for place, step in zip(places, LETTER_STEPS)) + np.uint32(len(places))
+        yield within, (code ^ code >> np.uint32(15)) * np.uint32(2246822519) >> np.uint32(32 - TABLE_BITS), SKIP_FACTOR ** (places[-1] - len(places) + 1)
 
 
 def norms(starts: np.ndarray) -> np.ndarray:
-    """The length of each word's vector of triples, as if none repeats."""
+    """The length of each word's vector of subsequences, as if none repeats."""
     n = np.diff(starts)
-    return np.sqrt(np.maximum(sum(np.maximum(n - a - b, 0) * SKIP_FACTOR ** (2 * (a + b - 2)) for a, b in STEPS), 1))
+    return np.sqrt(np.maximum(sum(np.maximum(n - p[-1], 0) * SKIP_FACTOR ** (2 * (p[-1] - len(p) + 1)) for p in PLACES), 1))
 
 
 def bare_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +98,7 @@ def joined_words(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def word_scores(data: np.ndarray, starts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The machine's value for each word, before the bias."""
     total = np.zeros(len(data) + 1)
-    for at, entry, factor in triples(data, starts):
+    for at, entry, factor in subsequences(data, starts):
         total[at + 1] += factor * weights[entry]
     total = np.cumsum(total)
     return (total[starts[1:]] - total[starts[:-1]]) / norms(starts)
@@ -121,6 +127,12 @@ def word_bounds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(begins), np.flatnonzero(stops) + 1
 
 
+def deciding(scores: np.ndarray) -> float:
+    """The score of the word that stands for a text: one in DENSITY words may be more suspicious."""
+    above = len(scores) // DENSITY
+    return float(-np.partition(-scores, above)[above]) if len(scores) else -1.0
+
+
 def support_vector_machine(x: np.ndarray, y: np.ndarray, cost: float = 20.0) -> np.ndarray:
     """Weights of a linear machine with squared hinge loss, both classes weighing the same; the last column of x is 1."""
     sign = np.where(y == 1, 1.0, -1.0)
@@ -154,12 +166,12 @@ def train(texts: list[str], labels: np.ndarray, landmarks: int = LANDMARKS, seed
         return Model(np.zeros(1 << TABLE_BITS, np.float32), 0.0, *calibrate(np.zeros(len(labels)), labels))
     chosen = np.unique(np.concatenate([np.argsort(-suspicion, kind="stable")[:landmarks * 2 // 3], random.choice(clean, min(len(clean), landmarks // 3), replace=False)]))
     marks, mark_starts = joined_words([words[i] for i in chosen])
-    entries = np.unique(np.concatenate([e for _, e, _ in triples(marks, mark_starts)]))
-    columns = np.zeros((len(chosen), len(entries)))
+    entries = np.unique(np.concatenate([e for _, e, _ in subsequences(marks, mark_starts)]))
+    columns = np.zeros((len(chosen), len(entries)), np.float32)
     mark_owner = np.searchsorted(mark_starts, np.arange(len(marks)), "right") - 1
-    for at, entry, factor in triples(marks, mark_starts):
-        np.add.at(columns, (mark_owner[at], np.searchsorted(entries, entry)), factor)
-    columns = (columns / norms(mark_starts)[:, None]).astype(np.float32)
+    for at, entry, factor in subsequences(marks, mark_starts):
+        np.add.at(columns, (mark_owner[at], np.searchsorted(entries, entry)), np.float32(factor))
+    columns = columns / norms(mark_starts)[:, None].astype(np.float32)
     values, vectors = np.linalg.eigh(columns @ columns.T)
     root = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
 
@@ -167,7 +179,7 @@ def train(texts: list[str], labels: np.ndarray, landmarks: int = LANDMARKS, seed
         data, starts = joined_words([words[i] for i in picked])
         owner = np.repeat(np.arange(len(picked)), np.diff(starts))
         kernel = np.zeros((len(picked), len(chosen)), np.float32)
-        found = [(owner[at], np.searchsorted(entries, entry), entry, factor) for at, entry, factor in triples(data, starts)]
+        found = [(owner[at], np.searchsorted(entries, entry), entry, factor) for at, entry, factor in subsequences(data, starts)]
         for first in range(0, len(picked), 500):
             own = np.zeros((min(500, len(picked) - first), len(entries) + 1), np.float32)
             for word, place, entry, factor in found:
@@ -180,8 +192,8 @@ def train(texts: list[str], labels: np.ndarray, landmarks: int = LANDMARKS, seed
     every, every_starts = joined_words(words)
     score = np.log(suspicion)
     negatives = random.choice(clean, min(len(clean), NEGATIVE_WORDS), replace=False)
-    for _ in range(3):
-        witness = np.unique([h[np.argmax(score[h])] for h, y in zip(held, labels, strict=True) if y == 1 and len(h)])
+    for _ in range(ROUNDS):
+        witness = np.unique(np.concatenate([h[np.argsort(-score[h], kind="stable")[:1 + len(h) // DENSITY]] for h, y in zip(held, labels, strict=True) if y == 1]))
         witness = witness[counts[1][witness] > counts[0][witness]]
         hard = clean[np.argsort(-score[clean], kind="stable")[:NEGATIVE_WORDS // 4]]
         negatives = np.setdiff1d(np.union1d(negatives, hard), witness)
@@ -190,7 +202,7 @@ def train(texts: list[str], labels: np.ndarray, landmarks: int = LANDMARKS, seed
         weights = np.zeros(1 << TABLE_BITS, np.float32)
         weights[entries] = (root @ w[:-1]) @ columns
         score = word_scores(every, every_starts, weights) + w[-1]
-    top = np.array([score[h].max() if len(h) else -1.0 for h in held])
+    top = np.array([deciding(score[h]) for h in held])
     return Model(weights, float(w[-1]), *calibrate(top, labels))
 
 
@@ -201,8 +213,8 @@ def score_texts(model, columns: list[str]):
         weights, bias, slope, intercept = model.value
         for part in (p for batch in batches for p in slices(batch)):
             letters, bounds, which, starts = text_words(part.column("text"))
-            found = np.append(word_scores(letters, bounds, weights) + bias, -1.0)[np.append(which, len(bounds) - 1)]
-            top = np.where(np.diff(starts) > 0, np.maximum.reduceat(found, starts[:-1]), -1.0) if len(part) else np.empty(0)
+            found = (word_scores(letters, bounds, weights) + bias)[which]
+            top = np.array([deciding(found[a:b]) for a, b in zip(starts, starts[1:])])
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in columns), pa.array(sigmoid(slope * top + intercept))], [*columns, "score"])
 
     return run
@@ -232,4 +244,11 @@ def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, used: Column, rows: int = TRAINING_ROWS) -> DataFrame:
     """`docs` without the rows that score 0.5 or more."""
-    return score_toxicity(docs, trained(docs, labels, used, rows), docs.columns).where("score < 0.5").drop("score")
+    model = trained(docs, labels, used, rows)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for batch in batches for p in slices(batch)):
+            scores = next(score_texts(model, [])([part])).column(0)
+            yield part.filter(pc.less(scores, 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)

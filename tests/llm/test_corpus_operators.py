@@ -180,6 +180,7 @@ def test_neighbours_reach_recall(spark):
         hits += len(set(order) & set(own.vec_id))
         assert np.allclose(own.sort_values("rank").score, scores[own.sort_values("rank").vec_id])
     assert len(got) == 600 and hits >= 540
+    assert nearest_vectors.nearest_vectors(df.where("vec_id > 4999"), df, 10).count() == 0
 
 
 def shared_pieces(a, b):
@@ -205,7 +206,7 @@ def test_differing_paragraphs_are_returned(spark):
     same = "".join(f"Line {i} stays as it is.\n" for i in range(30))
     pairs = [(f"{same}Old end.", f"New start\n{same}"), ("Twice. Twice. Once.", "Twice. Once."), ("é one.\ntwo", "é one.\n"), (None, "a b"), ("", None), (same, same)]
     df = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "id int, before string, after string")
-    got = df.withColumn("d", fingerprints.version_differences("before", "after")).select("id", "before", "after", "d.*").localCheckpoint()
+    got = df.withColumn("d", fingerprints.version_differences("before", "after")).select("id", "before", "after", "d.*").cache()
     rows = got.orderBy("id").collect()
     assert [(r["removed"], r["added"]) for r in rows] == [
         (["Old end."], ["New start\n"]), ([" Twice."], []), (["two"], []), ([], ["a b"]), ([], []), ([], [])]
@@ -235,11 +236,35 @@ def test_likeness_does_not_jump_with_the_number_of_paragraphs(spark):
         assert r["near_next"] == pytest.approx(shared_pieces(own, following))
 
 
-@pytest.mark.parametrize(("module", "label"), [(toxicity, "toxic"), (quality, "quality")])
-def test_held_out_accuracy(spark, sf001, module, label):
-    scores = {toxicity: toxicity.toxicity_of_documents, quality: quality.quality_of_documents}[module](spark, sf001)
-    found = scores.where("held_out").join(table(spark, sf001, "labels"), "doc_id").toPandas()
-    assert (found.predicted == found[label]).mean() > 0.85
+@pytest.mark.parametrize(("module", "label", "found_of_each"), [(toxicity, "toxic", (0.9, 0.75)), (quality, "quality", (0.8, 0.9))])
+def test_held_out_accuracy(spark, data_root, module, label, found_of_each):
+    """The share found right of each label, so that a constant answer fails."""
+    folder = f"{data_root}/sf0.1"
+    scores = {toxicity: toxicity.toxicity_of_documents, quality: quality.quality_of_documents}[module](spark, folder)
+    found = scores.where("held_out").join(table(spark, folder, "labels"), "doc_id").toPandas()
+    for value, least in enumerate(found_of_each):
+        own = found[found[label] == value]
+        assert (own.predicted == value).mean() > least
+
+
+def test_columns_may_have_any_names(spark):
+    """Texts and labels are made up for this test."""
+    names = ["doc_id", "text", "source", "score", "factors", "_copies", "_id", "_doc", "target", "copies"]
+    words = " ".join(f"w{i}" for i in range(60))
+    rows = [(i, f"{words} {i}" if i % 2 else f"word{i} idiot", "s", *["kept"] * 7) for i in range(40)]
+    df = spark.createDataFrame(rows, ", ".join(f"`{n}` {'long' if n == 'doc_id' else 'string'}" for n in names))
+    labels = spark.createDataFrame([(i, (i + 1) % 2) for i in range(40)], "doc_id long, toxic int")
+    for result in (toxicity.drop_toxic(df, labels, F.lit(True)), repeated_passages.remove_repeated_passages(df), mixing.mix_documents(df)):
+        assert result.columns == names
+        assert {tuple(r)[3:] for r in result.collect()} == {("kept",) * 7}
+    assert {r["doc_id"] % 2 for r in toxicity.drop_toxic(df, labels, F.lit(True)).collect()} == {1}
+
+
+def test_a_source_of_empty_texts_mixes(spark):
+    rows = [(i, "a b c" if i % 3 else ("", None, " ")[i % 9 // 3], "words" if i % 3 else "empty") for i in range(30)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_documents(df).groupBy("source").count().collect()
+    assert {r["source"]: r["count"] for r in mixed} == {"words": 20, "empty": 10}
 
 
 def test_altered_insults_are_found():
