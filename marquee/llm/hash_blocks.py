@@ -11,12 +11,16 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_ROWS = 1000
+SLICE_BYTES = 2_000_000
 
 
 def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """A batch in parts small enough for arrays with an entry for each word."""
-    for at in range(0, len(batch), SLICE_ROWS):
-        yield batch.slice(at, SLICE_ROWS)
+    rows = max(1, min(SLICE_ROWS, len(batch) * SLICE_BYTES // max(batch.nbytes, 1)))
+    for at in range(0, len(batch), rows):
+        yield batch.slice(at, rows)
+    # A Python worker lives on after its task, and would keep this memory.
+    pa.default_memory_pool().release_unused()
 
 
 def block_bounds(hashes: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
