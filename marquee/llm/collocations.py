@@ -34,7 +34,7 @@ SUBSUMED_PERCENT = 80
 
 #: The bitmap of frequent phrases has two to this power bits, 16 MB, whatever the size of the input.
 MARK_BITS = 27
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 #: Hashes, and entries of stripes, that a task gathers before it merges and passes them on.
 GATHERED_HASHES = 4_000_000
 GATHERED_ENTRIES = 600_000
@@ -119,9 +119,9 @@ def count_codes(blocks: int):
         order, bounds = block_bounds(found, blocks)
         found, n = found[order].astype(np.uint32), np.minimum(n[order], 0xFFFFFFFF).astype(np.uint32)
         filled = np.flatnonzero(np.diff(bounds))
-        return pa.RecordBatch.from_pydict({
-            "block": pa.array(filled, pa.int32()), "codes": pa.array([found[bounds[b]:bounds[b + 1]].tobytes() for b in filled], pa.binary()),
-            "counts": pa.array([n[bounds[b]:bounds[b + 1]].tobytes() for b in filled], pa.binary())})
+        rows = [sorted_codes(found[bounds[b]:bounds[b + 1]], n[bounds[b]:bounds[b + 1]]) for b in filled]
+        return pa.RecordBatch.from_pydict({"block": pa.array(filled, pa.int32()), "codes": pa.array([r[0] for r in rows], pa.binary()),
+                                           "counts": pa.array([r[1] for r in rows], pa.binary())})
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, size = [], 0
@@ -132,15 +132,28 @@ def count_codes(blocks: int):
             if size >= GATHERED_HASHES:
                 yield packed(codes)
                 codes, size = [], 0
+                pa.default_memory_pool().release_unused()
         if codes:
             yield packed(codes)
 
     return run
 
 
+def sorted_codes(codes: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
+    """Codes as steps from one to the next, and counts.  First bytes come first, then second ones, and so on, which compresses well."""
+    order = np.argsort(codes)
+    steps = np.diff(codes[order], prepend=np.uint32(0))
+    return steps.view(np.uint8).reshape(-1, 4).T.tobytes(), counts[order].tobytes()
+
+
+def read_codes(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.uint32).ravel(), dtype=np.uint32)
+
+
 def frequent_codes(min_count: int):
     def run(rows: pa.Table) -> pa.Table:
-        counted = np.sort(joined(rows.column("codes"), np.uint32).astype(np.uint64) << np.uint64(32) | joined(rows.column("counts"), np.uint32))
+        codes = np.concatenate([read_codes(row) for row in rows.column("codes").to_pylist()])
+        counted = np.sort(codes.astype(np.uint64) << np.uint64(32) | joined(rows.column("counts"), np.uint32))
         codes = (counted >> np.uint64(32)).astype(np.uint32)
         first = runs(codes)
         total = np.add.reduceat(counted & np.uint64(0xFFFFFFFF), first) if len(first) else first
@@ -204,8 +217,8 @@ def text_stripes(bitmap, blocks: int):
         entries = entries.take(pa.array(order))
         for block in np.flatnonzero(np.diff(bounds)):
             out = pa.BufferOutputStream()
-            part = merged(entries.slice(bounds[block], bounds[block + 1] - bounds[block])).combine_chunks()
-            with pa.ipc.new_stream(out, STRIPES) as writer:
+            part = merged(entries.slice(bounds[block], bounds[block + 1] - bounds[block])).sort_by([("lang", "ascending"), ("prefix", "ascending")]).combine_chunks()
+            with pa.ipc.new_stream(out, STRIPES, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
                 writer.write_table(part)
             yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "stripes": pa.array([out.getvalue().to_pybytes()], pa.binary())})
 
@@ -218,6 +231,7 @@ def text_stripes(bitmap, blocks: int):
             if size >= GATHERED_ENTRIES:
                 yield from packed(gathered)
                 gathered, size = [], 0
+                pa.default_memory_pool().release_unused()
         if gathered:
             yield from packed(gathered)
 
