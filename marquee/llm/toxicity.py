@@ -20,7 +20,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -206,16 +205,19 @@ def train(texts: list[str], labels: np.ndarray, landmarks: int = LANDMARKS, seed
     return Model(weights, float(w[-1]), *calibrate(top, labels))
 
 
+def text_scores(model: Model, texts: pa.Array) -> np.ndarray:
+    """The probability that each text is toxic."""
+    letters, bounds, which, starts = text_words(texts)
+    found = (word_scores(letters, bounds, model.weights) + model.bias)[which]
+    return sigmoid(model.slope * np.array([deciding(found[a:b]) for a, b in zip(starts, starts[1:])]) + model.intercept)
+
+
 def score_texts(model, columns: list[str]):
     """Add `score`, the probability that a text is toxic, to the named columns."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, bias, slope, intercept = model.value
         for part in (p for batch in batches for p in slices(batch)):
-            letters, bounds, which, starts = text_words(part.column("text"))
-            found = (word_scores(letters, bounds, weights) + bias)[which]
-            top = np.array([deciding(found[a:b]) for a, b in zip(starts, starts[1:])])
-            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in columns), pa.array(sigmoid(slope * top + intercept))], [*columns, "score"])
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in columns), pa.array(text_scores(model.value, part.column("text")), pa.float64())], [*columns, "score"])
 
     return run
 
@@ -248,7 +250,6 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, used: Column, rows: int = TRA
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch)):
-            scores = next(score_texts(model, [])([part])).column(0)
-            yield part.filter(pc.less(scores, 0.5))
+            yield part.filter(pa.array(text_scores(model.value, part.column("text")) < 0.5, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
