@@ -5,6 +5,7 @@ holds all its hashes as bytes, so a shuffle moves eight bytes a hash instead of
 What a block finds goes back in the same form, one row for each group of documents.
 """
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,8 +20,16 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     rows = max(1, min(SLICE_ROWS, len(batch) * SLICE_BYTES // max(batch.nbytes, 1)))
     for at in range(0, len(batch), rows):
         yield batch.slice(at, rows)
-    # A Python worker lives on after its task, and would keep this memory.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give unused memory back to the system, since a Python worker lives on after its task."""
     pa.default_memory_pool().release_unused()
+    # Freed arrays of up to 32 MB stay with the C library unless it is asked to return them.
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def block_bounds(hashes: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:

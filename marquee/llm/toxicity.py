@@ -1,7 +1,7 @@
 """Score texts for toxicity with a string-kernel support vector machine.
 
 Words are compared by a subsequence kernel: they are alike as far as they share triples of
-letters in the same order, near each other but not always adjacent.  Each letter skipped costs
+letters, and runs of five, in the same order, near each other but not always adjacent.  Each letter skipped costs
 a factor, so an insult with inserted or missing letters still resembles the plain one.
 Marks inside a word are dropped first, which undoes spellings such as `i-d-i-o-t`, and
 letters that stand alone in a row count as one word.
@@ -9,8 +9,9 @@ letters that stand alone in a row count as one word.
 Every word is described by its kernel values with a fixed set of landmark words (Nyström's
 method), and a linear support vector machine separates them.  A text is labelled as a
 whole.  All words of a clean text are clean; in a toxic one, the most suspicious word of the
-whole text stands for it.  The same word gives a text its score.  Since the kernel is a product
-of triple weights, the trained machine is one table of weights by triple.
+whole text stands for it, and in texts of many thousand words one a few places further down, since
+the more words a text has, the likelier one of them looks bad by chance.  The same word gives a text its
+score.  The trained machine is one table of weights by subsequence.
 """
 
 import re
@@ -41,7 +42,7 @@ LETTER_STEPS = np.array([2654435761, 2246822519, 3266489917, 668265263, 37476139
 TABLE_BITS = 22
 ROUNDS = 4
 #: A text is judged by its most suspicious word, by the second one from this many words on, and so on.
-DENSITY = 200
+DENSITY = 1000
 BORDER = 1
 LETTER = np.zeros(256, np.uint8)
 for _b in range(256):
