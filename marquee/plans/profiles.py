@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators import current_ratings as C
 from marquee.operators import profiles as U
 from marquee.operators.overlap import similar_movies
 from marquee.operators.parsing import parse_rating_lines, valid_ratings
+from marquee.operators.retention import user_retention
+from marquee.session import new_work_dir
 from marquee.sources.tables import read_table
 
 
@@ -58,3 +61,23 @@ def scan_profiles_query(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_movies_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each movie's 20 most similar movies by common raters in the stored histories."""
     return similar_movies(read_table(spark, base_dir, "profile_state"))
+
+
+def user_retention_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly cohorts by first rating, with the share of each that still rates in later months."""
+    columns = ["user_id", "rated_at"]
+    files = valid_ratings(read_table(spark, base_dir, "rating_csv")).select(*columns)
+    return user_retention(files.unionByName(parse_rating_lines(read_table(spark, base_dir, "rating_lines")).select(*columns)))
+
+
+def current_ratings_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's current rating of each movie, from a store that takes the files first and the messages next.
+
+    Each movie's count and mean over these ratings are written beside the store.
+    """
+    store = new_work_dir(spark, "current-ratings")
+    C.add_ratings(C.file_ratings(read_table(spark, base_dir, "rating_csv")), store, "files")
+    C.add_ratings(C.message_ratings(read_table(spark, base_dir, "rating_lines")), store, "messages")
+    current = C.current_ratings(spark, store)
+    C.movie_means(current).write.parquet(new_work_dir(spark, "movie-means"))
+    return current

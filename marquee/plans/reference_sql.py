@@ -82,6 +82,8 @@ SQL_FILES = {
     "recommendation_uptake": "recommendation_uptake.sql",
     "ignored_corrections": "ignored_corrections.sql",
     "similar_movies": "similar_movies.sql",
+    "user_retention": "user_retention.sql",
+    "current_ratings": "current_ratings.sql",
 }
 
 
