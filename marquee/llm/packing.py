@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.hash_blocks import release_memory
 from marquee.llm.tables import running_total, shuffle_width, stored, table
 from marquee.llm.token_ids import encoder, shared_definition
 
@@ -91,6 +92,7 @@ def cut_pieces(definition, end_id: int | None, capacity: int) -> Callable[[Itera
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(end - start), pa.array(sums, pa.int64())],
                 ["doc_id", "piece", "start", "length", "ids_crc32"])
+        release_memory()
 
     return cut
 

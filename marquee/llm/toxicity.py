@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.hash_blocks import slices
+from marquee.llm.hash_blocks import release_memory, slices
 from marquee.llm.labelled import calibrate, fold, sigmoid, training_sample
 from marquee.llm.tables import table
 from marquee.llm.words import IN_WORD, text_bytes, word_hashes
@@ -40,6 +40,8 @@ PLACES = [(0, *inner, last) for length, skips in SKIPS.items() for last in range
           for inner in combinations(range(1, last), length - 2)]
 LETTER_STEPS = np.array([2654435761, 2246822519, 3266489917, 668265263, 374761393], np.uint32)
 TABLE_BITS = 22
+#: Words scored at once, which bounds the arrays with an entry for each letter.
+SCORED_WORDS = 20_000
 ROUNDS = 4
 #: A text is judged by its most suspicious word, by the second one from this many words on, and so on.
 DENSITY = 1000
@@ -97,6 +99,11 @@ def joined_words(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def word_scores(data: np.ndarray, starts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The machine's value for each word, before the bias."""
+    parts = [starts[at:at + SCORED_WORDS + 1] for at in range(0, len(starts) - 1, SCORED_WORDS)]
+    return np.concatenate([np.empty(0), *(part_scores(data[p[0]:p[-1]], p - p[0], weights) for p in parts)])
+
+
+def part_scores(data: np.ndarray, starts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     total = np.zeros(len(data) + 1)
     for at, entry, factor in subsequences(data, starts):
         total[at + 1] += factor * weights[entry]
@@ -152,8 +159,8 @@ def train(texts: list[str], labels: np.ndarray, landmarks: int = LANDMARKS, seed
     """Fit the machine to texts labelled 1 (toxic) or 0."""
     vocabulary: dict[bytes, int] = {}
     held = []
-    for at in range(0, len(texts), 500):
-        letters, bounds, which, starts = text_words(pa.array(texts[at:at + 500], pa.string()))
+    for at in range(0, len(texts), 100):
+        letters, bounds, which, starts = text_words(pa.array(texts[at:at + 100], pa.string()))
         data = letters.tobytes()
         number = np.array([vocabulary.setdefault(data[a:b], len(vocabulary)) for a, b in zip(bounds, bounds[1:])], np.int64)
         held += [np.unique(number[which[a:b]]) for a, b in zip(starts, starts[1:])]
@@ -171,7 +178,7 @@ def train(texts: list[str], labels: np.ndarray, landmarks: int = LANDMARKS, seed
     mark_owner = np.searchsorted(mark_starts, np.arange(len(marks)), "right") - 1
     for at, entry, factor in subsequences(marks, mark_starts):
         np.add.at(columns, (mark_owner[at], np.searchsorted(entries, entry)), np.float32(factor))
-    columns = columns / norms(mark_starts)[:, None].astype(np.float32)
+    columns /= norms(mark_starts)[:, None].astype(np.float32)
     values, vectors = np.linalg.eigh(columns @ columns.T)
     root = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
 
@@ -180,13 +187,13 @@ def train(texts: list[str], labels: np.ndarray, landmarks: int = LANDMARKS, seed
         owner = np.repeat(np.arange(len(picked)), np.diff(starts))
         kernel = np.zeros((len(picked), len(chosen)), np.float32)
         found = [(owner[at], np.searchsorted(entries, entry), entry, factor) for at, entry, factor in subsequences(data, starts)]
-        for first in range(0, len(picked), 500):
-            own = np.zeros((min(500, len(picked) - first), len(entries) + 1), np.float32)
+        for first in range(0, len(picked), 100):
+            own = np.zeros((min(100, len(picked) - first), len(entries) + 1), np.float32)
             for word, place, entry, factor in found:
-                here = slice(*np.searchsorted(word, [first, first + 500]))
+                here = slice(*np.searchsorted(word, [first, first + 100]))
                 hit = entries[np.minimum(place[here], len(entries) - 1)] == entry[here]
                 np.add.at(own, (word[here][hit] - first, place[here][hit]), np.float32(factor))
-            kernel[first:first + 500] = own[:, :-1] @ columns.T
+            kernel[first:first + 100] = own[:, :-1] @ columns.T
         return np.concatenate([kernel / norms(starts)[:, None] @ root, np.ones((len(picked), 1))], 1)
 
     every, every_starts = joined_words(words)
@@ -225,7 +232,9 @@ def score_texts(model, columns: list[str]):
 
 def trained(docs: DataFrame, labels: DataFrame, used: Column, rows: int = TRAINING_ROWS):
     """A model fitted to up to `rows` labelled documents, ready for all tasks."""
-    return docs.sparkSession.sparkContext.broadcast(train(*training_sample(docs, labels, "toxic", used, rows)))
+    model = train(*training_sample(docs, labels, "toxic", used, rows))
+    release_memory()
+    return docs.sparkSession.sparkContext.broadcast(model)
 
 
 def score_toxicity(docs: DataFrame, model, columns: list[str]) -> DataFrame:
