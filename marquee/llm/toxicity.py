@@ -146,9 +146,13 @@ def support_vector_machine(x: np.ndarray, y: np.ndarray, cost: float = 20.0) ->
     weight = cost * np.where(y == 1, 1 / max((y == 1).sum(), 1), 1 / max((y == 0).sum(), 1)) * len(y) / 2
     w = np.zeros(x.shape[1])
     for _ in range(30):
-        active = sign * (x @ w) < 1
-        part = x[active]
-        new = np.linalg.solve(part.T @ (part * weight[active, None]) + np.eye(len(w)), part.T @ (weight[active] * sign[active]))
+        active = np.flatnonzero(sign * (x @ w) < 1)
+        products, target = np.eye(len(w)), np.zeros(len(w))
+        for rows in np.split(active, range(1000, len(active), 1000)):
+            weighted = x[rows].T * weight[rows]
+            products += weighted @ x[rows]
+            target += weighted @ sign[rows]
+        new = np.linalg.solve(products, target)
         if np.allclose(new, w, atol=1e-6):
             break
         w = (w + new) / 2 if _ > 10 else new
@@ -183,18 +187,18 @@ def train(texts: list[str], labels: np.ndarray, landmarks: int = LANDMARKS, seed
     root = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
 
     def described(picked: np.ndarray) -> np.ndarray:
-        data, starts = joined_words([words[i] for i in picked])
-        owner = np.repeat(np.arange(len(picked)), np.diff(starts))
-        kernel = np.zeros((len(picked), len(chosen)), np.float32)
-        found = [(owner[at], np.searchsorted(entries, entry), entry, factor) for at, entry, factor in subsequences(data, starts)]
-        for first in range(0, len(picked), 100):
-            own = np.zeros((min(100, len(picked) - first), len(entries) + 1), np.float32)
-            for word, place, entry, factor in found:
-                here = slice(*np.searchsorted(word, [first, first + 100]))
-                hit = entries[np.minimum(place[here], len(entries) - 1)] == entry[here]
-                np.add.at(own, (word[here][hit] - first, place[here][hit]), np.float32(factor))
-            kernel[first:first + 100] = own[:, :-1] @ columns.T
-        return np.concatenate([kernel / norms(starts)[:, None] @ root, np.ones((len(picked), 1))], 1)
+        """Each word's kernel values with the landmarks, decorrelated, and a last column of ones."""
+        rows = np.ones((len(picked), len(chosen) + 1))
+        for first in range(0, len(picked), 200):
+            data, starts = joined_words([words[i] for i in picked[first:first + 200]])
+            owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+            own = np.zeros((len(starts) - 1, len(entries)), np.float32)
+            for at, entry, factor in subsequences(data, starts):
+                place = np.minimum(np.searchsorted(entries, entry), len(entries) - 1)
+                hit = entries[place] == entry
+                np.add.at(own, (owner[at][hit], place[hit]), np.float32(factor))
+            rows[first:first + 200, :-1] = own @ columns.T / norms(starts)[:, None] @ root
+        return rows
 
     every, every_starts = joined_words(words)
     score = np.log(suspicion)
