@@ -57,7 +57,8 @@ def ngram_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.
     new = np.concatenate([[True], (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])]) if len(grams) else np.empty(0, bool)
     grams, owner = grams[new], owner[new]
     bounds = np.searchsorted(owner, np.arange(len(counts) + 1))
-    sums = np.concatenate([[0], np.cumsum(mix(grams))]).astype(np.uint64)
+    sums = np.zeros(len(grams) + 1, np.uint64)
+    np.cumsum(mix(grams), out=sums[1:])
     return grams, bounds, mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 

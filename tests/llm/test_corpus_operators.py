@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +74,14 @@ def test_similar_groups_equal_brute_force(docs, block_ngrams):
     assert sorted(tuple(r) for r in got) == sorted((r[0], len(sets[r[0]]), group[r[0]]) for r in made_up_rows())
 
 
+def test_equal_sets_have_equal_hashes_anywhere_in_a_batch():
+    rng = random.Random(7)
+    texts = [" ".join(str(rng.random()) for _ in range(30)) for _ in range(20)]
+    _, _, sets = similar_documents.ngram_sets(pa.array([*texts, *texts]), 5)
+    assert sets[:20].tolist() == sets[20:].tolist()
+    assert len(set(sets.tolist())) == 20
+
+
 def test_similar_groups_of_nothing(none):
     assert similar_documents.similar_groups(none).count() == 0
 
