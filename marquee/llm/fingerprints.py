@@ -4,7 +4,10 @@ A fingerprint is an invertible Bloom lookup table of the digests of a text's par
 each digest is added to three cells, which keep a count, a sum of digests and a sum of
 check values.  Subtracting the tables of two versions cancels what they share.  Cells with a
 single digest left give it away; taking it out of its other cells frees more, until all
-differing digests are known.  If some stay entangled, larger tables are compared.
+differing digests are known.
+
+A stored fingerprint has room for a modest number of differences, which keeps it shorter than all but
+very short texts.  Where the texts are at hand, larger tables are compared, so that any number can be told apart.
 
 A paragraph here is a line, or a sentence of it.  Every text adds its single words too,
 so that a paragraph with one changed word still counts as mostly the same, and texts of
@@ -73,6 +76,11 @@ def part_bits(n: np.ndarray) -> np.ndarray:
     return np.ceil(np.log2(n / 2 + 2)).astype(np.int64)
 
 
+def stored_bits(n: np.ndarray) -> np.ndarray:
+    """The same for a stored table, which has room for about a tenth of n digests to differ."""
+    return np.ceil(np.log2(n / 32 + 2)).astype(np.int64)
+
+
 class Tables:
     """One table for each text, all in common arrays."""
 
@@ -114,18 +122,24 @@ class Tables:
 
     def minus(self, other: "Tables") -> "Tables":
         """What is left when each text's other table is taken away; the larger of the two is folded to the smaller one's size."""
-        left = Tables(np.minimum(self.bits, other.bits))
+        bits = np.minimum(self.bits, other.bits)
+        left, right = self.folded(bits), other.folded(bits)
         left.check_mask = self.check_mask & other.check_mask
-        for tables, sign in ((self, 1), (other, -1)):
-            for i, (bits, small) in enumerate(zip(tables.bits.tolist(), left.bits.tolist(), strict=True)):
-                for name in ("count", "digest", "check"):
-                    cells = getattr(tables, name)[tables.start[i]:tables.start[i + 1]]
-                    if bits > small:
-                        cells = cells.reshape(3, -1, 1 << small).sum(1).ravel()
-                    into = getattr(left, name)[left.start[i]:left.start[i + 1]]
-                    (np.add if sign > 0 else np.subtract)(into, cells, out=into)
+        for name in ("count", "digest", "check"):
+            into = getattr(left, name)
+            np.subtract(into, getattr(right, name), out=into)
         return left
 
+    def folded(self, bits: np.ndarray) -> "Tables":
+        """The tables that the same digests would have made with fewer cells; `bits` are at most the present ones."""
+        small = Tables(bits)
+        small.check_mask = self.check_mask
+        for i, (had, has) in enumerate(zip(self.bits.tolist(), bits.tolist(), strict=True)):
+            for name in ("count", "digest", "check"):
+                cells = getattr(self, name)[self.start[i]:self.start[i + 1]]
+                getattr(small, name)[small.start[i]:small.start[i + 1]] = cells.reshape(3, -1, 1 << has).sum(1).ravel() if had > has else cells
+        return small
+
     def add(self, digests: np.ndarray, owner: np.ndarray, sign: np.ndarray | int) -> np.ndarray:
         """Add digests to the tables of their texts; returns the cells that changed."""
         sign = np.broadcast_to(np.asarray(sign, np.int64), digests.shape)
@@ -160,6 +174,10 @@ class Tables:
             cells = self.add(digests[once], owner[once], -sign[once])
             found.append((digests[once], owner[once], sign[once]))
 
+    def fingerprints(self, pieces: tuple[np.ndarray, ...]) -> list[str]:
+        """The stored form of each text's table, from the pieces that it was made of."""
+        return self.folded(stored_bits(np.bincount(pieces[1], minlength=len(self.bits)))).strings()
+
     def strings(self) -> list[str]:
         cells = np.empty(len(self.count), CELL)
         cells["count"], cells["digest"], cells["check"] = self.count, self.digest, self.check.astype(np.uint32)
@@ -207,7 +225,7 @@ def compare_texts(before: list[str], after: list[str]) -> pd.DataFrame:
         own.append([[] for _ in texts])
         for i in np.sort(place[alone & (place < len(start))]):
             own[-1][np.searchsorted(offsets[1:], start[i], "right")].append(data[start[i]:end[i]].tobytes().decode())
-    return pd.DataFrame({"fingerprint_before": tables[0].strings(), "fingerprint_after": tables[1].strings(),
+    return pd.DataFrame({"fingerprint_before": tables[0].fingerprints(pieces[0]), "fingerprint_after": tables[1].fingerprints(pieces[1]),
                          "likeness": likeness(*pieces, owner, n), "removed": own[0], "added": own[1]})
 
 
@@ -279,7 +297,7 @@ def describe(ids: list[int], texts: list[str], following: list[str]) -> pa.Recor
     near = [likeness(own, x, differences(own, x, t)[1], n) for x, t in ((changed, tables.minus(changed_tables)), (after, apart))]
     return pa.RecordBatch.from_arrays(
         [pa.array(ids, pa.int64()), pa.array([len(t) for t in texts], pa.int64()), pa.array([hashlib.sha256(e.encode()).hexdigest() for e in edited]),
-         pa.array(tables.strings()), pa.array(changed_tables.strings()), pa.array(near[0]), pa.array(near[1])],
+         pa.array(tables.fingerprints(own)), pa.array(changed_tables.fingerprints(changed)), pa.array(near[0]), pa.array(near[1])],
         ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
 

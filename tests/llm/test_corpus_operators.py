@@ -229,6 +229,17 @@ def test_differing_paragraphs_are_returned(spark):
     assert not fingerprints.compare_stored(short, long)["complete"][0]
 
 
+def test_fingerprints_are_shorter_than_their_texts():
+    """And still tell which word of a long text was changed.  The texts are made up for this test."""
+    rng = random.Random(11)
+    texts = [" ".join(f"word{rng.randrange(4000)}" for _ in range(n)) for n in (100, 400, 3000)]
+    changed = [t.replace(" ", " new ", 1) for t in texts]
+    got = fingerprints.compare_texts(texts, changed)
+    assert all(len(f) < len(t) for f, t in zip(got.fingerprint_before, texts, strict=True))
+    stored = fingerprints.compare_stored(got.fingerprint_before.tolist(), got.fingerprint_after.tolist())
+    assert stored.complete.all() and [len(x) for x in stored.only_after] == [2, 2, 2]
+
+
 def test_likeness_does_not_jump_with_the_number_of_paragraphs(spark):
     """Documents of 5 to 11 sentences, next to documents of 1 or 20, so that edits change how many there are."""
     rng = random.Random(5)
