@@ -193,3 +193,17 @@ def test_command_line_stream_once(spark, sf0001, tmp_dir):
     accepted = read_table(spark, sf0001, "rating_lines").count() - spark.read.parquet(
         os.path.join(tmp_dir, "stream", "rejects", "ratings")).count()
     assert landed.count() == accepted
+
+
+def test_replayed_snapshots_are_written_without_a_shuffle(spark, tmp_dir):
+    # Made-up profiles and ratings; one user is new on the second day.
+    days = [datetime.date(2025, 1, d) for d in (5, 6)]
+    profiles = spark.createDataFrame([("u", [("m0", 1.0)], None)], PROFILE)
+    ratings = spark.createDataFrame([(days[0], 0, None, 1, None, None, "u", "m1", 2.0), (days[1], 0, None, 2, None, None, "v", "m2", 3.0)],
+                                    "day date, _src int, _load string, seq long, msg_partition long, msg_offset long, user_id string, movie_id string, rating double")
+    path = os.path.join(tmp_dir, "joined")
+    backfill.rating_users(profiles, ratings).write.parquet(path)
+    snaps = [backfill.profile_snapshot(spark.read.parquet(path), d) for d in days]
+    assert all("Exchange" not in s._jdf.queryExecution().toString() for s in snaps)
+    assert [{r["user_id"]: [tuple(p) for p in r["history"]] for r in s.collect()} for s in snaps] == [
+        {"u": [("m0", 1.0), ("m1", 2.0)]}, {"u": [("m0", 1.0), ("m1", 2.0)], "v": [("m2", 3.0)]}]
