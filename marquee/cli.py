@@ -28,6 +28,7 @@ from marquee.operators.rollup import DEFAULT_INTERVALS, monthly_charts
 from marquee.plans import backfill, daily, landing, popularity, service
 from marquee.plans import recommend as rec
 from marquee.plans.streams import topic_stream
+from marquee.schemas import CATALOG
 from marquee.session import build_session
 from marquee.sources import files, snapshots
 from marquee.sources.tables import read_table
@@ -126,7 +127,7 @@ def main(argv=None):
             days = snapshots.snapshot_days(spark, catalog_root)
             if not days:
                 return read_table(spark, args.input, "catalog_state")
-            return spark.read.parquet(snapshots.snapshot_path(catalog_root, days[-1]))
+            return snapshots.read_snapshot(spark, catalog_root, days[-1], CATALOG)
 
         if args.source_format == "kafka":
             source = _options(args.source_option)

@@ -207,3 +207,29 @@ def test_replayed_snapshots_are_written_without_a_shuffle(spark, tmp_dir):
     assert all("Exchange" not in s._jdf.queryExecution().toString() for s in snaps)
     assert [{r["user_id"]: [tuple(p) for p in r["history"]] for r in s.collect()} for s in snaps] == [
         {"u": [("m0", 1.0), ("m1", 2.0)]}, {"u": [("m0", 1.0), ("m1", 2.0)], "v": [("m2", 3.0)]}]
+
+
+def test_a_replayed_range_is_stored_once(spark, tmp_dir):
+    # Made-up state and 30 days with one rating each: the stored profiles must not be copied for every day.
+    days = [datetime.date(2025, 1, d) for d in range(1, 31)]
+    catalog = spark.createDataFrame([("m", "M", *[None] * 8, 0, 0.0, 0.0, None)], CATALOG)
+    profiles = spark.range(2000).select(F.col("id").cast("string").alias("user_id"), F.array(F.struct(F.sha2(F.col("id").cast("string"), 256).alias("movie_id"), F.lit(1.0).alias("rating"))).alias("history"),
+                                        F.lit(None).cast(PROFILE["recommendations"].dataType).alias("recommendations"))
+    bulk = spark.createDataFrame([(i, d, "b", "7", "m", "2.0", "9") for i, d in enumerate(days)], "seq long, ingest_date date, load_id string, user_id string, movie_id string, rating string, rated_at string")
+    films = spark.createDataFrame([], "seq long, ingest_date date, load_id string, " + ", ".join(f"{c} string" for c in MOVIE_FIELDS))
+    messages = spark.createDataFrame([], "msg_partition int, msg_offset long, arrived_at timestamp, value string")
+    state = os.path.join(tmp_dir, "state")
+    inputs = daily.DayInputs(films, messages, bulk, messages)
+    backfill.replay(spark, inputs, days, state, os.path.join(tmp_dir, "archive"), catalog, profiles)
+    profile_root = os.path.join(state, "profiles")
+    assert snapshots.snapshot_days(spark, profile_root) == days
+    assert [len(snapshots.read_snapshot(spark, profile_root, d, PROFILE).where("user_id = '7'").first()["history"]) for d in (days[0], days[-1])] == [2, 31]
+    assert [snapshots.read_snapshot(spark, os.path.join(state, "catalog"), d, CATALOG).first()["rating_sum"] for d in (days[0], days[-1])] == [2.0, 60.0]
+    size = sum(os.path.getsize(os.path.join(folder, f)) for folder, _, names in os.walk(profile_root) for f in names)
+    profiles.write.parquet(os.path.join(tmp_dir, "copy"))
+    assert size < 3 * sum(os.path.getsize(os.path.join(tmp_dir, "copy", f)) for f in os.listdir(os.path.join(tmp_dir, "copy")))
+    # A day that is run again on its own gets a full copy in place of its part of the range.
+    one = daily.DayInputs(films, messages, bulk.where(F.col("ingest_date") == days[-1]), messages)
+    daily.daily_update(spark, days[-1], one, state, os.path.join(tmp_dir, "archive"), catalog, profiles)
+    assert snapshots.snapshot_days(spark, profile_root) == days
+    assert len(snapshots.read_snapshot(spark, profile_root, days[-1], PROFILE).where("user_id = '7'").first()["history"]) == 31
