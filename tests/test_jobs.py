@@ -233,3 +233,23 @@ def test_a_replayed_range_is_stored_once(spark, tmp_dir):
     daily.daily_update(spark, days[-1], one, state, os.path.join(tmp_dir, "archive"), catalog, profiles)
     assert snapshots.snapshot_days(spark, profile_root) == days
     assert len(snapshots.read_snapshot(spark, profile_root, days[-1], PROFILE).where("user_id = '7'").first()["history"]) == 31
+
+
+def test_a_large_load_is_landed_and_published_in_parts(spark, tmp_dir):
+    # Made-up ratings that one task reads; sorting them and their events by partition must not fall to one task too.
+    day = datetime.date(2025, 1, 5)
+    rows = spark.range(0, 20000, 1, 1).select(F.col("id").alias("seq"), F.lit(day).alias("ingest_date"), F.lit("b").alias("load_id"), F.sha2(F.col("id").cast("string"), 256).alias("user_id"),
+                                              F.lit("5").alias("movie_id"), F.lit("4").alias("rating"), F.lit("10").alias("rated_at"))
+    catalog = spark.createDataFrame([("5", "Five")], "movie_id string, title string")
+    films = spark.createDataFrame([(1, day, "b", "5")], "seq long, ingest_date date, load_id string, movie_id string")
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    before = {size: spark.conf.get(size) for size in sizes}
+    try:
+        for size in sizes:
+            spark.conf.set(size, "200k")
+        assert landing.bulk_load(spark, films, rows, catalog, tmp_dir).count() == 20000
+    finally:
+        for size in sizes:
+            spark.conf.set(size, before[size])
+    assert len(files.matching_paths(spark, os.path.join(tmp_dir, "ratings", "*", "*", "part-*"))) > 1
+    assert len(files.matching_paths(spark, os.path.join(tmp_dir, "events", "load_id=b", "part-*"))) > 1
