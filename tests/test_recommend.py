@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from marquee.operators import factor_search
 from marquee.operators import recommend as M
 
 
@@ -81,3 +82,35 @@ def test_movies_rated_alike_rank_by_lower_item(spark, tmp_dir):
     model, twins = M.restrict_items(M.fit_als(ratings, rank=2, max_iter=3), ratings.select("item"), tmp_dir, k=20)
     recs = M.recommend_for_users(model, twins, ratings.select("user"), k=20).orderBy("user", "rank").collect()
     assert [r["item"] for r in recs] == list(range(1, 21)) * 10
+
+
+def test_search_equals_all_scores(spark, monkeypatch):
+    """Made-up factors of few values, so that many scores tie; a user without direction ties for every item."""
+    monkeypatch.setattr(factor_search, "TEAM", 20)
+    rng = np.random.default_rng(5)
+    items, users = (np.unique(rng.integers(-3, 4, (n, 4)), axis=0).astype(float) for n in (5000, 120))
+    items[:300] *= 10
+    users[0] = 0
+    order = rng.permutation(len(items))
+    frame = lambda ids, vectors: spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, vectors)], "id int, features array<float>")
+    broken = spark.createDataFrame([(9000, [float("nan")] * 4), (9001, [float("inf"), 0.0, 0.0, 0.0])], "id int, features array<float>")
+    got = {}
+    for r in factor_search.best_items(frame(range(len(users)), users).union(broken), frame(order, items).union(broken), 7).collect():
+        got.setdefault(r["user"], []).append((-r["score"], r["item"]))
+    scores = users @ items.T
+    assert {u: sorted(found) for u, found in got.items()} == {
+        u: sorted(zip((-scores[u]).tolist(), order.tolist()))[:7] for u in range(len(users))}
+
+
+def test_users_that_are_done_meet_no_more_items():
+    lists = factor_search._Lists(np.array([1, 2]), np.array([[1, 0], [0, 1]], np.float32), 1)
+    lists.meet(np.array([5]), np.array([[9, 0]], np.float32))
+    lists.vectors[0] = np.nan
+    lists.meet(np.array([6]), np.array([[4, 4]], np.float32))
+    assert lists.items.tolist() == [[5], [6]] and lists.scores.tolist() == [[9], [4]]
+
+
+def test_fewer_items_than_asked_for(spark):
+    one = spark.createDataFrame([(3, [1.0, 2.0])], "id int, features array<float>")
+    assert [tuple(r) for r in factor_search.best_items(one, one, 20).collect()] == [(3, 3, 5.0)]
+    assert factor_search.best_items(one, one.where("id < 0"), 20).isEmpty() and factor_search.best_items(one.where("id < 0"), one, 20).isEmpty()
